@@ -45,8 +45,10 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_day: Column,
         Window.unboundedPreceding, Window.currentRow)
     scanned = both.withColumn("_found", F.last("_pay", ignorenulls=True).over(order))
     # Latest right row of each (key, bucket), then the latest of all earlier buckets.
-    summary = (both.where(F.col("_kind") == 0).groupBy("_k", "_b")
-               .agg(F.max_by("_pay", F.struct("_day", "_tb")).alias("_last")))
+    # Every (key, bucket) with rows on either side appears, so left rows whose own
+    # bucket holds no right row still find the carry from earlier buckets.
+    right_row = F.when(F.col("_kind") == 0, F.struct("_day", "_tb", "_pay"))
+    summary = both.groupBy("_k", "_b").agg(F.max(right_row)["_pay"].alias("_last"))
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select("_k", "_b", F.last("_last", ignorenulls=True).over(earlier)
                              .alias("_carry"))

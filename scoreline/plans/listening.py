@@ -211,7 +211,7 @@ def run_plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_top_songs(spark: SparkSession, folder: str) -> DataFrame:
     events, songs = _staged(spark, folder)
-    return top_songs(songplays_fact(events, songs), songs)
+    return top_songs(songplays_fact(events, songs, check=False), songs)
 
 
 def run_top_artists(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +232,7 @@ def run_user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_song_plays_by_level(spark: SparkSession, folder: str) -> DataFrame:
     events, songs = _staged(spark, folder)
-    return song_plays_by_level(songplays_fact(events, songs))
+    return song_plays_by_level(songplays_fact(events, songs, check=False))
 
 
 def run_level_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,17 +87,29 @@ def bookmaker_consensus(matches: DataFrame) -> DataFrame:
 
 
 def upset_matches(matches: DataFrame) -> DataFrame:
-    """Matches whose result had strictly the largest consensus odds."""
+    """Matches whose result had strictly the largest consensus odds.
+
+    The three means share one divisor, so they are compared through exact decimal
+    sums; a tie is never broken by floating-point rounding.
+    """
     c = F.col
     m = matches.where(c("home_team_goal").isNotNull() & c("away_team_goal").isNotNull())
+
+    def total(o: str) -> Column:
+        return sum(F.when(_priced(b), F.col(f"{b}{o}")).otherwise(F.lit(0).cast("decimal(18,4)"))
+                   for b in BOOKMAKERS)
     m = m.select("id", "league_id", "season",
                  result_code(c("home_team_goal"), c("away_team_goal")).alias("result"),
+                 total("H").alias("th"), total("D").alias("td"), total("A").alias("ta"),
                  *consensus_columns()).where(c("bookmakers") > 0)
-    odds = (F.when(c("result") == "H", c("mean_home")).when(c("result") == "D", c("mean_draw"))
-            .otherwise(c("mean_away")))
-    other1 = F.when(c("result") == "H", c("mean_draw")).otherwise(c("mean_home"))
-    other2 = F.when(c("result") == "A", c("mean_draw")).otherwise(c("mean_away"))
-    return m.where((odds > other1) & (odds > other2)).select(
+
+    def pick(h, d, a):
+        return F.when(c("result") == "H", h).when(c("result") == "D", d).otherwise(a)
+    mine = pick(c("th"), c("td"), c("ta"))
+    other1 = pick(c("td"), c("th"), c("th"))
+    other2 = pick(c("ta"), c("ta"), c("td"))
+    odds = pick(c("mean_home"), c("mean_draw"), c("mean_away"))
+    return m.where((mine > other1) & (mine > other2)).select(
         "id", "league_id", "season", "result", odds.alias("result_odds"))
 
 

@@ -129,7 +129,7 @@ def run_artists_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_time_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return time_dim(songplays_fact(_events(spark, folder), _songs(spark, folder)))
+    return time_dim(songplays_fact(_events(spark, folder), _songs(spark, folder), check=False))
 
 
 __all__ = ["FACT_COLUMNS", "TIME", "plays", "songplays_fact", "users_dim", "songs_dim",
