@@ -64,7 +64,7 @@ class TableStore:
         return f"`{self.database}`.`{_check_name(name)}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(_check_name(name), self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{_check_name(name)}")
 
     def _new_location(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
@@ -139,7 +139,7 @@ class TableStore:
         if [(f.name, f.dataType) for f in current.schema.fields] != \
                 [(f.name, f.dataType) for f in df.schema.fields]:
             return False
-        meta = self.spark.catalog.listColumns(name, self.database)
+        meta = self.spark.catalog.listColumns(f"{self.database}.{name}")
         parts = tuple(c.name for c in meta if c.isPartition)
         buckets = any(c.isBucket for c in meta)
         return parts == tuple(partition_by) and not buckets
@@ -149,7 +149,15 @@ class TableStore:
         df.write.insertInto(self.qualified(name), overwrite=False)
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Overwrite only the partitions that ``df`` has rows for."""
-        (df.write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.qualified(name), overwrite=True))
+        """Overwrite only the partitions that ``df`` has rows for (columns matched
+        by name)."""
+        df = df.select(*self.read(name).columns)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        # insertInto takes the mode from the session, not from writer options.
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.write.insertInto(self.qualified(name), overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
