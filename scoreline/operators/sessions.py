@@ -36,8 +36,9 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_ms: int,
     prev = F.coalesce(c("_prev"), c("_before"))
     ev = ev.withColumn("_start", F.when(prev.isNull() | (c(ts) - prev > gap_ms), c(ts)))
     # Latest session start inside the bucket, else the latest one of earlier buckets.
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("_open", F.max("_start").over(running))
+    # The default RANGE frame includes events with the same ts, which always share
+    # a session whatever order the sort gives them.
+    ev = ev.withColumn("_open", F.max("_start").over(in_bucket))
     starts = ev.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_start"))
     carried = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
