@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from scoreline.schemas import TableSpec
 
 
+# Characters that count as blank: space, tab, line feed, vertical tab, form feed,
+# carriage return.
+BLANKS = " \t\n\x0b\x0c\r"
+
+
 def blank_as_null(c: Column) -> Column:
     """NULL for an empty or whitespace-only string (spaces, tabs, line breaks);
     other values keep their padding."""
-    return F.when(c.rlike(r"\S"), c)
+    return F.when(F.btrim(c, F.lit(BLANKS)) != "", c)
 
 
 def truncate_utf8(c: Column, width: int) -> Column:

@@ -16,7 +16,7 @@ from scoreline.functions.dates import epoch_ms_to_timestamp, weekday_sunday0
 from scoreline.operators.ranking import competition_rank
 from scoreline.operators.sessions import sessionize, value_runs
 from scoreline.plans.plays import catalogue_keys, plays, songplays_fact, whole_seconds
-from scoreline.sources.tables import read_staged, read_table
+from scoreline.sources.tables import read_plays, read_staged, read_table
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -197,8 +197,7 @@ def _raw(spark, folder):
 
 
 def _staged(spark, folder):
-    return (read_staged(spark, folder, "staging_events"),
-            read_staged(spark, folder, "staging_songs"))
+    return read_plays(spark, folder), read_staged(spark, folder, "staging_songs")
 
 
 def run_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from scoreline.schemas import (ARTISTS, POINTS, POINTS_BY_LEAGUE, SOCCER_TABLES,
 from scoreline.session import fresh_path
 from scoreline.sources.csv import stage_csv
 from scoreline.sources.store import TableStore, conform, require_not_null
-from scoreline.sources.tables import read_staged, read_table
+from scoreline.sources.tables import read_plays, read_staged, read_table
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
@@ -206,7 +206,7 @@ def run_points_table_load(spark: SparkSession, folder: str) -> DataFrame:
 def run_songplays_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table loaded (cleared, then inserted) and read back."""
     store = new_store(spark, "songplays")
-    fact = play_plans.songplays_fact(read_staged(spark, folder, "staging_events"),
+    fact = play_plans.songplays_fact(read_plays(spark, folder),
                                      read_staged(spark, folder, "staging_songs"), check=False)
     return load_fact(store, "songplays", fact, SONGPLAYS)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from scoreline.functions.dates import calendar_parts, epoch_ms_to_timestamp
 from scoreline.operators.guards import fail_if
 from scoreline.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
-from scoreline.sources.tables import read_staged
+from scoreline.sources.tables import read_plays, read_staged
 
 FACT_COLUMNS = SONGPLAYS.names
 
@@ -105,7 +105,7 @@ def time_dim(fact: DataFrame) -> DataFrame:
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return read_staged(spark, folder, "staging_events")
+    return read_plays(spark, folder)
 
 
 def _songs(spark: SparkSession, folder: str) -> DataFrame:

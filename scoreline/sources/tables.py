@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreline.functions.text import stage_strings
 from scoreline.schemas import ALL_SPECS
@@ -11,14 +12,46 @@ from scoreline.schemas import ALL_SPECS
 FILE_NAMES = {"match": "matches"}
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+# A scan larger than this that arrives in fewer splits than the session has cores
+# is spread over all cores (see :func:`spread`).
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Redistribute a large input that the file source can only read as a few
+    splits (a file of one Parquet row group is one task) over all cores.
+
+    Inputs written as many files or row groups already have at least as many
+    splits as cores and are returned unchanged, so on a cluster this adds no
+    shuffle. Filters and column pruning still reach the scan below it.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) < min_bytes or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, widen: bool = True) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
     Only the columns a plan uses are read and its filters are pushed into the
-    Parquet scan by Catalyst, so callers select and filter freely.
+    Parquet scan by Catalyst, so callers select and filter freely. With
+    ``widen`` a large single-split input is spread over the cores; turn it off
+    where the input's row order matters.
     """
     file_name = FILE_NAMES.get(name, name)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{file_name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{file_name}.parquet")
+    return spread(df) if widen else df
+
+
+def read_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged song-play events. The page test runs on the stored text, so it reaches
+    the Parquet scan; staging cannot change whether a page equals 'NextSong'
+    (that value is neither blank nor over the width)."""
+    raw = read_table(spark, folder, "staging_events")
+    return stage_strings(raw.where(F.col("page") == "NextSong"), ALL_SPECS["staging_events"])
 
 
 def read_staged(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -9,11 +9,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from scoreline.session import build_session  # noqa: E402
 
 
-def data_dir(sf: str) -> str:
-    """Folder of the Parquet tables at scale ``sf`` (for example ``sf0.01``)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="scoreline-tests-")

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from paths import data_dir
 from oracle import duckdb_rows
 from scoreline.plans import listening, players, standings
 from scoreline.sources.tables import read_table

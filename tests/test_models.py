@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from paths import data_dir
 from scoreline.functions.scoring import result_code
 from scoreline.plans import models
 from scoreline.sources.tables import read_table

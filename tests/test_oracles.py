@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from paths import data_dir
 from oracle import assert_same
 from scoreline.plans import clubs, listening, odds, players, plays, quality, scoring, standings
 

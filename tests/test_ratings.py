@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from paths import data_dir
 from scoreline.plans import ratings
 from scoreline.plans.matches import valid_matches
 from scoreline.sources.tables import read_table

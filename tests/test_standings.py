@@ -3,12 +3,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from paths import data_dir
 from oracle import assert_same
 from scoreline.plans import standings
 from scoreline.schemas import LEAGUE, MATCH, TEAM
 
-SQL_DIR = os.path.dirname(standings.__file__)
+SQL_DIR = os.path.join(os.path.dirname(standings.__file__), "sql")
 
 
 def _sql(name):
