@@ -27,9 +27,12 @@ def lookup_first(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                  value: str, out_value: str) -> DataFrame:
     """Attach the smallest ``value`` among ``dim`` rows whose key equals ``fact_key``;
     NULL when there is none."""
-    reduced = keyed_values(dim, dim_key, value, f"{out_value}__key", out_value)
+    # The row count is carried although unused, so a strict and a plain lookup of
+    # the same dimension share one reduced relation (and one exchange).
+    reduced = keyed_values(dim, dim_key, value, f"{out_value}__key", out_value,
+                           with_count=True)
     joined = fact.join(reduced, fact[fact_key] == reduced[f"{out_value}__key"], "left")
-    return joined.drop(f"{out_value}__key")
+    return joined.drop(f"{out_value}__key", f"{out_value}__rows")
 
 
 def lookup_strict(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

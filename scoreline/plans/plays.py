@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scoreline.functions.dates import calendar_parts, epoch_ms_to_timestamp
 from scoreline.operators.guards import fail_if
-from scoreline.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from scoreline.schemas import ARTISTS, SONGPLAYS, SONGS, USERS
 from scoreline.sources.tables import read_plays, read_staged
 
 FACT_COLUMNS = SONGPLAYS.names
@@ -131,6 +131,3 @@ def run_artists_dim(spark: SparkSession, folder: str) -> DataFrame:
 def run_time_dim(spark: SparkSession, folder: str) -> DataFrame:
     return time_dim(songplays_fact(_events(spark, folder), _songs(spark, folder), check=False))
 
-
-__all__ = ["FACT_COLUMNS", "TIME", "plays", "songplays_fact", "users_dim", "songs_dim",
-           "artists_dim", "time_dim"]

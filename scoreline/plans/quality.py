@@ -24,17 +24,25 @@ def _stored_name(name: str) -> str:
     return "matches" if name == "match" else name
 
 
+def _quoted(name: str) -> str:
+    return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_profile_of(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column of ``df``: NULL count, row count and NULL share."""
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(F.col(c).isNull()).alias(f"_n{i}")
-                      for i, c in enumerate(df.columns)])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
-               for i, c in enumerate(df.columns)]
-    return counts.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"),
-                         F.inline(F.array(*entries))).select(
-        "table_name", "column_name", "null_count", "row_count",
-        (F.col("null_count") / F.col("row_count")).alias("null_share"))
+    """One row per column of ``df``: NULL count, row count and NULL share.
+
+    One aggregate per table (non-NULL counts of every column), unpivoted after.
+    Written as SQL expressions: for tables with a hundred columns this keeps
+    planning cheap.
+    """
+    cols = df.columns
+    counts = df.selectExpr("count(1) AS _rows",
+                           *[f"count(`{c}`) AS `_n{i}`" for i, c in enumerate(cols)])
+    pairs = ", ".join(f"{_quoted(c)}, _rows - `_n{i}`" for i, c in enumerate(cols))
+    out = counts.selectExpr(f"{_quoted(table_name)} AS table_name", "_rows AS row_count",
+                            f"stack({len(cols)}, {pairs}) AS (column_name, null_count)")
+    return out.select("table_name", "column_name", F.col("null_count").cast("long"),
+                      "row_count", (F.col("null_count") / F.col("row_count")).alias("null_share"))
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -33,16 +33,21 @@ def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, widen: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, widen: bool = False) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
     Only the columns a plan uses are read and its filters are pushed into the
     Parquet scan by Catalyst, so callers select and filter freely. With
-    ``widen`` a large single-split input is spread over the cores; turn it off
-    where the input's row order matters.
+    ``widen`` a large single-split input is spread over the cores, which pays
+    off where per-row work is heavy (string cleaning, hashing); cheap scans and
+    inputs whose row order matters are read as they are.
     """
     file_name = FILE_NAMES.get(name, name)
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{file_name}.parquet")
+    reader = spark.read
+    if name in ALL_SPECS:
+        # A declared schema spares the reader a pass over file footers.
+        reader = reader.schema(ALL_SPECS[name].schema)
+    df = reader.parquet(f"{folder.rstrip('/')}/{file_name}.parquet")
     return spread(df) if widen else df
 
 
@@ -50,11 +55,11 @@ def read_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Staged song-play events. The page test runs on the stored text, so it reaches
     the Parquet scan; staging cannot change whether a page equals 'NextSong'
     (that value is neither blank nor over the width)."""
-    raw = read_table(spark, folder, "staging_events")
+    raw = read_table(spark, folder, "staging_events", widen=True)
     return stage_strings(raw.where(F.col("page") == "NextSong"), ALL_SPECS["staging_events"])
 
 
 def read_staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table as the staging load leaves it: blank strings NULL and
     strings cut to their declared byte width."""
-    return stage_strings(read_table(spark, folder, name), ALL_SPECS[name])
+    return stage_strings(read_table(spark, folder, name, widen=True), ALL_SPECS[name])
