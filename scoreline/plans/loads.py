@@ -309,3 +309,27 @@ def visible_batches(store: TableStore, fact: str, ledger: str) -> DataFrame:
     """Fact rows of the batches recorded in the ledger."""
     rows = store.read(fact).join(store.read(ledger), "batch_id", "left_semi")
     return rows.select(*SONGPLAYS.names)
+
+
+def clear_table(store: TableStore, name: str) -> DataFrame:
+    """Remove all rows of ``name`` and keep its schema (an empty replace, so the
+    switch is atomic like any other)."""
+    current = store.read(name)
+    store.replace(name, store.spark.createDataFrame([], current.schema))
+    return store.read(name)
+
+
+def insert_columns(store: TableStore, name: str, df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Insert ``df`` into ``name``, binding its columns to the table's by position
+    and casting them to the declared types."""
+    store.create(spec, name)
+    store.append(name, conform(df, spec))
+    return store.read(name)
+
+
+def run_insert_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The play users, selected under their log names, inserted by position into a
+    new users table."""
+    plays_only = play_plans.plays(read_plays(spark, folder))
+    rows = plays_only.select("userid", "firstname", "lastname", "gender", "level")
+    return insert_columns(new_store(spark, "insert"), "users", rows, USERS)
