@@ -23,29 +23,33 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_ms: int,
     """Add ``session_start``: the ``ts`` of the first event of the row's session,
     where a session is a maximal run of a key's events (ordered by ``ts``) whose
     consecutive gaps are at most ``gap_ms``. Rows with NULL key or ts are dropped.
+
+    Inside a (key, bucket) the previous event decides whether an event opens a
+    session. Only the first event of a bucket needs the previous bucket: one
+    summary row per (key, bucket) (first and last ts, latest inner start) is
+    ordered per key to decide it and to carry the latest start forward.
     """
     c = F.col
     ev = _bucketed(df.where(c(key).isNotNull() & c(ts).isNotNull()), key, ts, bucket_ms)
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
-    ev = ev.withColumn("_prev", F.lag(ts).over(in_bucket))
-    # Last event time of every earlier bucket, from the per-bucket summary.
-    summary = ev.groupBy(key, "_bucket").agg(F.max(ts).alias("_last"))
-    per_key = Window.partitionBy(key).orderBy("_bucket")
-    summary = summary.withColumn("_before", F.lag("_last").over(per_key))
-    ev = ev.join(summary.select(key, "_bucket", "_before"), [key, "_bucket"])
-    prev = F.coalesce(c("_prev"), c("_before"))
-    ev = ev.withColumn("_start", F.when(prev.isNull() | (c(ts) - prev > gap_ms), c(ts)))
-    # Latest session start inside the bucket, else the latest one of earlier buckets.
+    prev = F.lag(ts).over(in_bucket)
+    ev = ev.withColumn("_inner", F.when(prev.isNotNull() & (c(ts) - prev > gap_ms), c(ts)))
     # The default RANGE frame includes events with the same ts, which always share
     # a session whatever order the sort gives them.
-    ev = ev.withColumn("_open", F.max("_start").over(in_bucket))
-    starts = ev.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    carried = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_carry", F.max("_bucket_start").over(carried))
-    ev = ev.join(starts.select(key, "_bucket", "_carry"), [key, "_bucket"])
-    return (ev.withColumn("session_start", F.coalesce(c("_open"), c("_carry")))
-            .drop("_bucket", "_prev", "_before", "_start", "_open", "_carry"))
+    ev = ev.withColumn("_open", F.max("_inner").over(in_bucket))
+    summary = ev.groupBy(key, "_bucket").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_inner").alias("_inner"))
+    per_key = Window.partitionBy(key).orderBy("_bucket")
+    before = F.lag("_last").over(per_key)
+    summary = summary.withColumn(
+        "_first_start", F.when(before.isNull() | (c("_first") - before > gap_ms), c("_first")))
+    summary = summary.withColumn(
+        "_carry", F.max(F.coalesce(c("_inner"), c("_first_start"))).over(
+            per_key.rowsBetween(Window.unboundedPreceding, -1)))
+    ev = ev.join(summary.select(key, "_bucket", "_first_start", "_carry"), [key, "_bucket"])
+    start = F.coalesce(c("_open"), c("_first_start"), c("_carry"))
+    return ev.withColumn("session_start", start).drop(
+        "_bucket", "_inner", "_open", "_first_start", "_carry")
 
 
 def value_runs(df: DataFrame, key: str, ts: str, value: str,

@@ -109,14 +109,23 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by is not None:
-            staging = f"{self.database}_staging_{uuid.uuid4().hex[:12]}"
+            # Bucketing lives in the catalog, so the rows are written through a
+            # staging table at the new location; an existing table with the same
+            # layout is then switched to that location in one step.
+            staging = f"{name}_staging_{uuid.uuid4().hex[:12]}"
             writer = writer.bucketBy(bucket_by[0], bucket_by[1])
             if sort_by:
                 writer = writer.sortBy(*sort_by)
             writer.option("path", location).saveAsTable(f"`{self.database}`.`{staging}`")
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.sql(f"ALTER TABLE `{self.database}`.`{staging}` RENAME TO "
-                           f"{self.qualified(name)}")
+            staged = f"`{self.database}`.`{staging}`"
+            if self.exists(name) and self._same_buckets(name, staging):
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(f"{self.database}.{name}")
+                # The staging entry is external: dropping it keeps the files.
+                self.spark.sql(f"DROP TABLE {staged}")
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+                self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.qualified(name)}")
             return
         writer.save(location)
         if self.exists(name) and self._same_layout(name, df, partition_by):
@@ -144,6 +153,16 @@ class TableStore:
         buckets = any(c.isBucket for c in meta)
         return parts == tuple(partition_by) and not buckets
 
+    def _same_buckets(self, name: str, other: str) -> bool:
+        def layout(table):
+            meta = self.spark.catalog.listColumns(f"{self.database}.{table}")
+            cols = [(c.name, c.dataType) for c in meta]
+            info = {r["col_name"]: r["data_type"] for r in self.spark.sql(
+                f"DESCRIBE TABLE EXTENDED `{self.database}`.`{table}`").collect()}
+            return cols, info.get("Num Buckets"), info.get("Bucket Columns"), \
+                info.get("Sort Columns")
+        return layout(name) == layout(other)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, binding columns by position; existing rows are not checked."""
         df.write.insertInto(self.qualified(name), overwrite=False)

@@ -86,3 +86,18 @@ def test_gate_names_first_empty_table(spark):
     assert check_not_empty(spark, []).count() == 0
     rows = check_not_empty(spark, [("a", full)]).collect()
     assert [(r["table_name"], r["row_count"], r["passed"]) for r in rows] == [("a", 3, True)]
+
+
+def test_bucketed_replace_switches_in_place(spark):
+    from scoreline.plans.loads import write_bucketed
+    store = new_store(spark, "rebucket")
+    first = spark.range(100).select((F.col("id") % 5).alias("league_id"), F.col("id").alias("v"))
+    write_bucketed(store, "m", first, "league_id", 4)
+    second = spark.range(40).select((F.col("id") % 5).alias("league_id"), F.col("id").alias("v"))
+    t = write_bucketed(store, "m", second, "league_id", 4)
+    assert t.count() == 40
+    w = Window.partitionBy("league_id").orderBy("v")
+    plan = t.select(F.sum("v").over(w))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    names = [r.name for r in spark.catalog.listTables(store.database)]
+    assert names == ["m"]
