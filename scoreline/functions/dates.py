@@ -48,3 +48,11 @@ def calendar_parts(ts: Column) -> list[Column]:
 def season_start_year(season: Column) -> Column:
     """First year of a season text such as ``2015/2016``."""
     return F.try_to_number(F.regexp_extract(season, r"^(\d{4})", 1), F.lit("9999")).cast("int")
+
+
+def age_on(day: Column, birth: Column) -> Column:
+    """Whole years from ``birth`` to ``day``; a 29 February birthday counts from
+    1 March in other years."""
+    before = (F.month(day) * 100 + F.dayofmonth(day)) < (F.month(birth) * 100
+                                                         + F.dayofmonth(birth))
+    return (F.year(day) - F.year(birth) - F.when(before, 1).otherwise(0)).cast("int")

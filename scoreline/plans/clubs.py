@@ -92,6 +92,21 @@ def home_advantage(matches: DataFrame, team: DataFrame) -> DataFrame:
         "mean_away_goals")
 
 
+def home_away_split(matches: DataFrame, team: DataFrame) -> DataFrame:
+    """Each club's record per league-season, split into its home and away matches:
+    one row per club, league-season and side."""
+    c = F.col
+    sides = club_sides(valid_matches(matches, team))
+    agg = sides.groupBy("league_id", "season", "team_api_id", "side").agg(
+        F.count(F.lit(1)).alias("played"), F.count_if(c("result") == "W").alias("W"),
+        F.count_if(c("result") == "D").alias("D"), F.count_if(c("result") == "L").alias("L"),
+        F.sum("gf").cast("long").alias("GF"), F.sum("ga").cast("long").alias("GA"))
+    points = c("W") * 3 + c("D")
+    return agg.select("league_id", "season", "team_api_id", "side", "played", "W", "D", "L",
+                      "GF", "GA", points.alias("points"),
+                      (points / c("played")).alias("points_per_match"))
+
+
 def _club_order():
     return Window.partitionBy("league_id", "season", "team_api_id").orderBy("day", "id")
 
@@ -182,6 +197,10 @@ def run_home_advantage(spark: SparkSession, folder: str) -> DataFrame:
     return home_advantage(*_mt(spark, folder))
 
 
+def run_home_away_split(spark: SparkSession, folder: str) -> DataFrame:
+    return home_away_split(*_mt(spark, folder))
+
+
 def run_team_form_last5(spark: SparkSession, folder: str) -> DataFrame:
     return team_form_last5(*_mt(spark, folder))
 

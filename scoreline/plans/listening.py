@@ -80,6 +80,27 @@ def session_summary(events: DataFrame) -> DataFrame:
         "duration_s", F.floor((F.col("last_ts") - F.col("first_ts")) / 1000).cast("long"))
 
 
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per reported session id: its events, the ts of its first play, and the
+    events and distinct pages (sorted) that came strictly before that play. A
+    session without plays has NULL ``first_play_ts`` and counts every event.
+
+    The first play per session is a reduced relation (one row per session, map-side
+    combined) joined back to the narrow event rows, so a very long session is split
+    by adaptive skew handling instead of being held whole by one window task.
+    """
+    c = F.col
+    narrow = events.select("sessionid", "ts", "page")
+    first = narrow.groupBy(c("sessionid").alias("_sid")).agg(
+        F.min(F.when(c("page") == "NextSong", c("ts"))).alias("first_play_ts"))
+    j = narrow.join(first, narrow["sessionid"].eqNullSafe(first["_sid"]))
+    before = c("first_play_ts").isNull() | (c("ts") < c("first_play_ts"))
+    return j.groupBy("sessionid").agg(
+        F.count(F.lit(1)).alias("events"), F.min("first_play_ts").alias("first_play_ts"),
+        F.count_if(before).alias("events_before_first_play"),
+        F.array_sort(F.collect_set(F.when(before, c("page")))).alias("pages_before_first_play"))
+
+
 def user_activity_summary(events: DataFrame) -> DataFrame:
     """Per user: plays, active days, sessions, distinct songs and the latest level."""
     p = _with_start(plays(events)).where(F.col("userid").isNotNull())
@@ -225,6 +246,10 @@ def run_session_summary(spark: SparkSession, folder: str) -> DataFrame:
     return session_summary(_raw(spark, folder))
 
 
+def run_session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return session_funnel(_raw(spark, folder))
+
+
 def run_user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return user_activity_summary(_raw(spark, folder))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.functions.dates import parse_day
+from scoreline.functions.dates import age_on, parse_day
 from scoreline.operators.asof import asof_latest
 from scoreline.operators.lookups import keyed_values
 from scoreline.plans.matches import lineup_rows
@@ -109,6 +109,23 @@ def squad_age_by_match(matches: DataFrame, player: DataFrame) -> DataFrame:
                                           F.avg("age").alias("mean_age"))
 
 
+def rating_by_age(attrs: DataFrame, player: DataFrame) -> DataFrame:
+    """Mean overall rating of players by their age on the snapshot day, per
+    snapshot year. A player's birthday is the smallest one recorded for the id;
+    snapshots without a readable day or birthday are left out."""
+    c = F.col
+    births = player.where(c("player_api_id").isNotNull()).groupBy(
+        c("player_api_id").alias("_pid")).agg(F.min("birthday").alias("birthday"))
+    snaps = usable_snapshots(attrs).where(c("day").isNotNull())
+    j = snaps.join(births, snaps["player_api_id"] == births["_pid"])
+    birth = parse_day(c("birthday"))
+    aged = j.select(F.year("day").cast("int").alias("year"), age_on(c("day"), birth).alias("age"),
+                    "player_api_id", "overall_rating").where(c("age").isNotNull())
+    return aged.groupBy("year", "age").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count_distinct("player_api_id").alias("players"),
+        F.avg("overall_rating").alias("mean_rating"))
+
+
 def player_attribute_history(attrs: DataFrame) -> DataFrame:
     """Per player: usable snapshots, first, last and peak rating and the change."""
     c = F.col
@@ -180,6 +197,10 @@ def run_squad_age_by_match(spark: SparkSession, folder: str) -> DataFrame:
     return squad_age_by_match(_t(spark, folder, "match"), _t(spark, folder, "player"))
 
 
+def run_rating_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_by_age(_t(spark, folder, "player_attributes"), _t(spark, folder, "player"))
+
+
 def run_player_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return player_attribute_history(_t(spark, folder, "player_attributes"))
 

@@ -72,6 +72,22 @@ def match_event_counts(matches: DataFrame) -> DataFrame:
                     cards("away_team_api_id", ("r", "y2")).alias("away_red"))
 
 
+def cards_per_league(matches: DataFrame) -> DataFrame:
+    """Per league-season, over matches whose card text is reported: yellow cards
+    (kind ``y``), red cards (kinds ``r`` and ``y2``) and cards per match."""
+    c = F.col
+    m = matches.where(c("card").isNotNull()).select(
+        "league_id", "season",
+        count_where(c("card"), lambda b: element(b, "kind") == "y").alias("_y"),
+        count_where(c("card"), lambda b: element(b, "kind").isin("r", "y2")).alias("_r"))
+    agg = m.groupBy("league_id", "season").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("_y").cast("long").alias("yellow_cards"),
+        F.sum("_r").cast("long").alias("red_cards"))
+    return agg.select("league_id", "season", "matches", "yellow_cards", "red_cards",
+                      ((c("yellow_cards") + c("red_cards")) / c("matches"))
+                      .alias("cards_per_match"))
+
+
 def goal_events_consistency(matches: DataFrame) -> DataFrame:
     """Matches whose number of goal incidents differs from the score."""
     c = F.col
@@ -130,6 +146,10 @@ def run_match_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return match_event_counts(_m(spark, folder))
 
 
+def run_cards_per_league(spark: SparkSession, folder: str) -> DataFrame:
+    return cards_per_league(_m(spark, folder))
+
+
 def run_goal_events_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return goal_events_consistency(_m(spark, folder))
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scoreline.functions.dates import calendar_parts, epoch_ms_to_timestamp, parse_day
+from scoreline.functions.dates import (age_on, calendar_parts, epoch_ms_to_timestamp,
+                                      parse_day)
 from scoreline.functions.incidents import count_incidents, possession_values
 from scoreline.functions.scoring import match_outcome, points_earned, rank_score
 from scoreline.functions.text import blank_as_null, truncate_utf8
@@ -67,3 +68,12 @@ def test_incident_text(spark):
 def test_truncate_widths(spark, width, text, want):
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(truncate_utf8(F.col("s"), width)).first()[0] == want
+
+
+def test_age_on_birthdays(spark):
+    rows = [("2015-03-01", "2000-02-29"), ("2015-02-28", "2000-02-29"),
+            ("2016-02-29", "2000-02-29"), ("2015-06-14", "1990-06-15"),
+            ("2015-06-15", "1990-06-15"), ("2015-01-01", "2014-12-31"), ("2015-01-01", None)]
+    df = spark.createDataFrame(rows, "d string, b string")
+    got = [r[0] for r in df.select(age_on(F.to_date("d"), F.to_date("b"))).collect()]
+    assert got == [15, 14, 16, 24, 25, 0, None]

@@ -55,3 +55,30 @@ def test_null_session_fails_the_fact(spark):
                                    STAGING_EVENTS.schema)
     with pytest.raises(Exception):
         plays.songplays_fact(events, songs).collect()
+
+
+def test_session_funnel_edges(spark):
+    from scoreline.plans.listening import session_funnel
+    events = spark.createDataFrame([
+        # Session 1: two pages, then a play; a page at the play's own ts is not before it.
+        _event("Home", 100, 1, "free", 1, None, None),
+        _event("Home", 150, 1, "free", 1, None, None),
+        _event("Settings", 160, 1, "free", 1, None, None),
+        _event("NextSong", 200, 1, "free", 1, "Song A", 200.0),
+        _event("About", 200, 1, "free", 1, None, None),
+        _event("NextSong", 300, 1, "free", 1, "Song A", 200.0),
+        # Session 2: no plays at all, one event without a page.
+        _event("Home", 10, 2, "free", 2, None, None),
+        _event(None, 20, 2, "free", 2, None, None),
+        # Session 3: starts with a play.
+        _event("NextSong", 5, 3, "paid", 3, "Song A", 200.0),
+        _event("Home", 6, 3, "paid", 3, None, None),
+        # No session id: grouped on its own.
+        _event("Help", 1, None, None, None, None, None),
+        _event("NextSong", 2, None, None, None, "Song A", 200.0),
+    ], STAGING_EVENTS.schema)
+    got = {r["sessionid"]: (r["events"], r["first_play_ts"], r["events_before_first_play"],
+                            r["pages_before_first_play"])
+           for r in session_funnel(events).collect()}
+    assert got == {1: (6, 200, 3, ["Home", "Settings"]), 2: (2, None, 2, ["Home"]),
+                   3: (2, 5, 0, []), None: (2, 2, 1, ["Help"])}
