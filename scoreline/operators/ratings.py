@@ -3,8 +3,8 @@
 Spark reduces the matches to small per-group inputs first (pair counts, result
 sums, weighted edges), so the pandas step only sees one row per club or pair of
 a league-season, never the matches themselves. Elo is the exception: it is a
-recurrence over a league's matches in order, so a league's matches (five narrow
-columns) form one group; leagues are rated in parallel.
+recurrence over a league's matches in order: each partition holds whole leagues,
+sorted, and is read as a stream, so only one rating per club is kept in memory.
 """
 
 from __future__ import annotations
@@ -25,40 +25,59 @@ ELO_SCHEMA = ("league_id long, team_api_id long, matches long, rating double, "
               "peak_rating double")
 
 
-def _elo_group(pdf: pd.DataFrame, start: float, k: float) -> pd.DataFrame:
-    pdf = pdf.sort_values(["day", "id"], kind="mergesort")
+def _elo_stream(batches, start: float, k: float):
+    """Rate the matches of a partition sorted by (league_id, day, id), batch by batch.
+
+    Only one rating, peak and match count per club of the current league is held;
+    a league's rows are emitted when the next league begins or the input ends.
+    """
+    league = None
     rating: dict[int, float] = {}
     peak: dict[int, float] = {}
     played: dict[int, int] = {}
-    for home, away, score in zip(pdf["home"].to_numpy(), pdf["away"].to_numpy(),
-                                 pdf["score"].to_numpy()):
-        h = rating.get(home, start)
-        a = rating.get(away, start)
-        expected = 1.0 / (1.0 + 10.0 ** ((a - h) / 400.0))
-        delta = k * (score - expected)
-        rating[home] = h + delta
-        rating[away] = a - delta
-        for club in {home, away}:
-            played[club] = played.get(club, 0) + 1
-            peak[club] = max(peak.get(club, start), rating[club])
-    league = pdf["league_id"].iloc[0]
-    clubs = sorted(rating)
-    return pd.DataFrame({"league_id": [league] * len(clubs), "team_api_id": clubs,
-                         "matches": [played[c] for c in clubs],
-                         "rating": [rating[c] for c in clubs],
-                         "peak_rating": [max(peak[c], start) for c in clubs]})
+
+    def finish():
+        clubs = sorted(rating)
+        return pd.DataFrame({"league_id": pd.Series([league] * len(clubs), dtype="int64"),
+                             "team_api_id": pd.Series(clubs, dtype="int64"),
+                             "matches": pd.Series([played[c] for c in clubs], dtype="int64"),
+                             "rating": pd.Series([rating[c] for c in clubs], dtype="float64"),
+                             "peak_rating": pd.Series([max(peak[c], start) for c in clubs],
+                                                      dtype="float64")})
+
+    for pdf in batches:
+        for lg, home, away, score in zip(pdf["league_id"].to_numpy(), pdf["home"].to_numpy(),
+                                         pdf["away"].to_numpy(), pdf["score"].to_numpy()):
+            if lg != league:
+                if rating:
+                    yield finish()
+                league, rating, peak, played = lg, {}, {}, {}
+            h = rating.get(home, start)
+            a = rating.get(away, start)
+            expected = 1.0 / (1.0 + 10.0 ** ((a - h) / 400.0))
+            delta = k * (score - expected)
+            rating[home] = h + delta
+            rating[away] = a - delta
+            for club in {home, away}:
+                played[club] = played.get(club, 0) + 1
+                peak[club] = max(peak.get(club, start), rating[club])
+    if rating:
+        yield finish()
 
 
 def elo(matches: DataFrame, start: float = 1500.0, k: float = 20.0) -> DataFrame:
     """Elo rating of every club per league, matches taken in (day, id) order.
 
     ``matches`` has league_id, id, day, home, away and score (1, 0.5, 0 for the
-    home side).
+    home side). Leagues are hash-partitioned and each partition is sorted by
+    (league_id, day, id), a sort that spills to disk, then read as a stream of
+    Arrow batches: a league with a large share of all matches is never held in
+    memory at once, and leagues are rated in parallel.
     """
     narrow = matches.select("league_id", "id", "day", "home", "away",
                             F.col("score").cast("double"))
-    return narrow.groupBy("league_id").applyInPandas(
-        lambda pdf: _elo_group(pdf, start, k), ELO_SCHEMA)
+    ordered = narrow.repartition("league_id").sortWithinPartitions("league_id", "day", "id")
+    return ordered.mapInPandas(lambda it: _elo_stream(it, start, k), ELO_SCHEMA)
 
 
 COLLEY_SCHEMA = "league_id long, season string, team_api_id long, rating double"
