@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.functions.incidents import (count_incidents, count_where, element,
-                                           possession_values)
+                                           incidents, possession_values)
 from scoreline.operators.sides import explode_sides
 from scoreline.sources.tables import read_table
 
@@ -88,6 +88,26 @@ def cards_per_league(matches: DataFrame) -> DataFrame:
                       .alias("cards_per_match"))
 
 
+def goals_by_minute(matches: DataFrame) -> DataFrame:
+    """Goal incidents per 15-minute band of every league-season, over matches whose
+    goal text is reported: all goals, headers, penalties and own goals. Bands start
+    at minutes 1, 16, 31, 46, 61 and 76; goals after minute 90 fall in band 91.
+    Incidents without a readable minute are left out."""
+    c = F.col
+    inc = matches.where(c("goal").isNotNull()).select(
+        "league_id", "season", F.explode(incidents(c("goal"))).alias("_b"))
+    minute = F.try_to_number(element(c("_b"), "minute"), F.lit("99999")).cast("int")
+    kind = element(c("_b"), "kind")
+    band = (F.when(minute <= 15, 1).when(minute > 90, 91)
+            .otherwise(F.floor((minute - 1) / 15) * 15 + 1))
+    rows = inc.select("league_id", "season", band.cast("int").alias("band_start"),
+                      kind.alias("_kind")).where(c("band_start").isNotNull())
+    return rows.groupBy("league_id", "season", "band_start").agg(
+        F.count(F.lit(1)).alias("goals"), F.count_if(c("_kind") == "header").alias("headers"),
+        F.count_if(c("_kind") == "penalty").alias("penalties"),
+        F.count_if(c("_kind") == "owngoal").alias("own_goals"))
+
+
 def goal_events_consistency(matches: DataFrame) -> DataFrame:
     """Matches whose number of goal incidents differs from the score."""
     c = F.col
@@ -150,6 +170,10 @@ def run_cards_per_league(spark: SparkSession, folder: str) -> DataFrame:
     return cards_per_league(_m(spark, folder))
 
 
+def run_goals_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return goals_by_minute(_m(spark, folder))
+
+
 def run_goal_events_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return goal_events_consistency(_m(spark, folder))
 

@@ -77,3 +77,19 @@ def test_age_on_birthdays(spark):
     df = spark.createDataFrame(rows, "d string, b string")
     got = [r[0] for r in df.select(age_on(F.to_date("d"), F.to_date("b"))).collect()]
     assert got == [15, 14, 16, 24, 25, 0, None]
+
+
+def test_goals_by_minute_bands(spark):
+    from scoreline.plans.scoring import goals_by_minute
+
+    def goal(minute, kind):
+        m = "" if minute is None else f"<minute>{minute}</minute>"
+        return f"<incident>{m}<club>1</club><kind>{kind}</kind></incident>"
+    # Made-up incident text in the stored format.
+    text = "<goal>" + "".join([goal(0, "n"), goal(15, "header"), goal(16, "penalty"),
+                               goal(90, "owngoal"), goal(95, "n"), goal(None, "n"),
+                               goal("x", "n")]) + "</goal>"
+    df = spark.createDataFrame([(1, "2015/2016", text), (1, "2015/2016", None),
+                                (1, "2015/2016", "")], "league_id long, season string, goal string")
+    got = sorted(tuple(r)[2:] for r in goals_by_minute(df).collect())
+    assert got == [(1, 2, 1, 0, 0), (16, 1, 0, 1, 0), (76, 1, 0, 0, 1), (91, 1, 0, 0, 0)]
