@@ -12,23 +12,16 @@ from scoreline.schemas import ALL_SPECS
 FILE_NAMES = {"match": "matches"}
 
 
-# A scan larger than this that arrives in fewer splits than the session has cores
-# is spread over all cores (see :func:`spread`).
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Redistribute a large input that the file source can only read as a few
-    splits (a file of one Parquet row group is one task) over all cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute an input that the file source can only read as a few splits
+    (a file of one Parquet row group is one task) over all cores.
 
     Inputs written as many files or row groups already have at least as many
     splits as cores and are returned unchanged, so on a cluster this adds no
     shuffle. Filters and column pruning still reach the scan below it.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) < min_bytes or df.rdd.getNumPartitions() >= cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 

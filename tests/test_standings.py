@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paths import data_dir
+from explained import plan_text
 from oracle import assert_same
 from scoreline.plans import standings
 from scoreline.schemas import LEAGUE, MATCH, TEAM
@@ -126,7 +127,7 @@ def test_ambiguous_away_club_fails_only_when_used(spark):
 
 def test_season_filter_is_pushed_to_scan(spark):
     df = standings.run_points_table(spark, data_dir("sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df)
     assert "StringStartsWith(season,2015)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from explained import plan_text
 from scoreline.plans.loads import load_csv, load_dimension, merge_into, new_store
 from scoreline.plans.quality import check_not_empty
 from scoreline.schemas import TEAM, USERS
@@ -63,8 +64,7 @@ def test_partition_overwrite_touches_only_given_partitions(spark):
                                                           "league_id long, season string, v long"))
     got = sorted((r["league_id"], r["season"], r["v"]) for r in store.read("t").collect())
     assert got == [(1, "2014/2015", 3), (1, "2015/2016", 9), (2, "2015/2016", 5)]
-    plan = store.read("t").where(F.col("season") == "2014/2015")._jdf.queryExecution() \
-        .executedPlan().toString()
+    plan = plan_text(store.read("t").where(F.col("season") == "2014/2015"))
     assert "PartitionFilters" in plan and "2014/2015" in plan
 
 
@@ -74,7 +74,7 @@ def test_bucketed_table_window_needs_no_shuffle(spark):
     from scoreline.plans.loads import write_bucketed
     t = write_bucketed(store, "m", df, "league_id", 4)
     w = Window.partitionBy("league_id").orderBy("v")
-    plan = t.select(F.sum("v").over(w))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(t.select(F.sum("v").over(w)))
     assert "Exchange" not in plan
 
 
@@ -97,7 +97,7 @@ def test_bucketed_replace_switches_in_place(spark):
     t = write_bucketed(store, "m", second, "league_id", 4)
     assert t.count() == 40
     w = Window.partitionBy("league_id").orderBy("v")
-    plan = t.select(F.sum("v").over(w))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(t.select(F.sum("v").over(w)))
     assert "Exchange" not in plan
     names = [r.name for r in spark.catalog.listTables(store.database)]
     assert names == ["m"]
