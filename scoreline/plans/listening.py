@@ -9,7 +9,7 @@ on partial (map-side) aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.dates import epoch_ms_to_timestamp, weekday_sunday0
@@ -34,6 +34,28 @@ def daily_active_users(events: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("level") == "paid", F.col("userid"))).alias("paid_users"))
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Cohorts of users by the week (starting Monday) of their first play: for each
+    later week, how many of the cohort played then and their share of the cohort.
+
+    Plays are first reduced to one row per (user, week), so the per-user window
+    and the per-cohort window see at most one row per week of history.
+    """
+    c = F.col
+    p = _with_start(plays(events)).where(c("userid").isNotNull())
+    active = p.select("userid", F.to_date(F.date_trunc("week", "start_time")).alias("week")
+                      ).distinct()
+    cohort = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
+    weeks_after = (F.datediff(c("week"), c("cohort_week")) / 7).cast("int")
+    counts = cohort.groupBy("cohort_week", weeks_after.alias("weeks_after")).agg(
+        F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(c("weeks_after") == 0, c("users"))).over(
+        Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", size).select(
+        "cohort_week", "weeks_after", "users", "cohort_users",
+        (c("users") / c("cohort_users")).alias("share"))
+
+
 def plays_by_hour(events: DataFrame) -> DataFrame:
     """Plays per weekday (Sunday 0), hour and level; a NULL level is its own group."""
     p = _with_start(plays(events))
@@ -225,6 +247,10 @@ def run_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return daily_active_users(_raw(spark, folder))
 
 
+def run_weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_retention(_raw(spark, folder))
+
+
 def run_plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return plays_by_hour(_raw(spark, folder))
 

@@ -82,3 +82,23 @@ def test_session_funnel_edges(spark):
            for r in session_funnel(events).collect()}
     assert got == {1: (6, 200, 3, ["Home", "Settings"]), 2: (2, None, 2, ["Home"]),
                    3: (2, 5, 0, []), None: (2, 2, 1, ["Help"])}
+
+
+def test_weekly_retention_week_edges(spark):
+    from scoreline.plans.listening import weekly_retention
+    sun = 1551657599000   # 2019-03-03 23:59:59 UTC, a Sunday
+    mon = 1551657600000   # 2019-03-04 00:00:00 UTC, the next Monday
+    week = 7 * 86_400_000
+    events = spark.createDataFrame([
+        _event("NextSong", sun, 1, "free", 1, "Song A", 200.0),
+        _event("NextSong", mon, 1, "free", 1, "Song A", 200.0),
+        _event("NextSong", mon + 2 * week, 1, "free", 2, "Song A", 200.0),
+        _event("NextSong", mon, 2, "free", 3, "Song A", 200.0),
+        _event("NextSong", mon + 1, 2, "free", 3, "Song A", 200.0),
+        _event("Home", sun, 3, "free", 4, None, None),
+        _event("NextSong", mon, None, None, 5, "Song A", 200.0),
+    ], STAGING_EVENTS.schema)
+    got = sorted((str(r["cohort_week"]), r["weeks_after"], r["users"], r["cohort_users"])
+                 for r in weekly_retention(events).collect())
+    assert got == [("2019-02-25", 0, 1, 1), ("2019-02-25", 1, 1, 1), ("2019-02-25", 3, 1, 1),
+                   ("2019-03-04", 0, 1, 1)]
