@@ -154,6 +154,21 @@ def level_changes(events: DataFrame) -> DataFrame:
                        F.col("valid_to").isNull().alias("is_current"))
 
 
+def level_durations(events: DataFrame) -> DataFrame:
+    """Time each user spent at each level: number of level periods and their total
+    length in ms, the current period closed at the user's last event with a level;
+    ``current`` marks the level the user is on now."""
+    c = F.col
+    periods = level_changes(events)
+    last = events.where(c("userid").isNotNull() & c("level").isNotNull()).groupBy(
+        c("userid").alias("_uid")).agg(F.max("ts").alias("_last"))
+    j = periods.join(last, periods["userid"] == last["_uid"])
+    length = F.coalesce(c("valid_to"), c("_last")) - c("valid_from")
+    return j.groupBy("userid", "level").agg(
+        F.count(F.lit(1)).alias("periods"), F.sum(length).cast("long").alias("duration_ms"),
+        F.bool_or("is_current").alias("current"))
+
+
 def latest_user_rows(events: DataFrame) -> DataFrame:
     """One row per user from the play with the largest ts (ties: largest
     iteminsession, then 'paid', then the smallest first name)."""
@@ -289,6 +304,10 @@ def run_level_changes(spark: SparkSession, folder: str) -> DataFrame:
     return level_changes(_raw(spark, folder))
 
 
+def run_level_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return level_durations(_raw(spark, folder))
+
+
 def run_unmatched_plays(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_plays(*_staged(spark, folder))
 

@@ -102,3 +102,22 @@ def test_weekly_retention_week_edges(spark):
                  for r in weekly_retention(events).collect())
     assert got == [("2019-02-25", 0, 1, 1), ("2019-02-25", 1, 1, 1), ("2019-02-25", 3, 1, 1),
                    ("2019-03-04", 0, 1, 1)]
+
+
+def test_level_durations(spark):
+    from scoreline.plans.listening import level_durations
+    events = spark.createDataFrame([
+        _event("Home", 100, 1, "free", 1, None, None),
+        _event("NextSong", 150, 1, "free", 1, "Song A", 200.0),
+        _event("Submit Upgrade", 200, 1, "paid", 1, None, None),
+        _event("NextSong", 500, 1, "free", 2, "Song A", 200.0),
+        _event("Home", 900, 1, "free", 2, None, None),
+        # Equal ts: free sorts before paid, so the user ends on paid.
+        _event("Home", 10, 2, "paid", 3, None, None),
+        _event("Home", 10, 2, "free", 3, None, None),
+        _event("Home", 40, 2, "paid", 3, None, None),
+        _event("Home", 50, 3, None, 4, None, None),
+    ], STAGING_EVENTS.schema)
+    got = sorted(tuple(r) for r in level_durations(events).collect())
+    assert got == [(1, "free", 2, 500, True), (1, "paid", 1, 300, False),
+                   (2, "free", 1, 0, False), (2, "paid", 1, 30, True)]
