@@ -137,3 +137,17 @@ def test_preview_rows_order(spark):
     assert len(rows) == 20
     keys = [(r["season"], r["stage"], r["table_position"], r["team_name_stats"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_home_and_away_splits_add_up_to_the_final_table(spark):
+    from scoreline.plans import clubs
+    from scoreline.sources.tables import read_table
+    folder = data_dir("sf0.01")
+    m, t = read_table(spark, folder, "match"), read_table(spark, folder, "team")
+    k = ["league_id", "season", "team_api_id"]
+    summed = clubs.home_away_split(m, t).groupBy(*k).agg(
+        *[F.sum(c).alias(c) for c in ("played", "W", "D", "L", "GF", "GA", "points")])
+    final = clubs.final_standings(m, t).select(*k, "played", "W", "D", "L", "GF", "GA",
+                                               "points")
+    assert summed.count() == final.count()
+    assert summed.exceptAll(final).count() == 0
