@@ -93,3 +93,33 @@ def test_goals_by_minute_bands(spark):
                                 (1, "2015/2016", "")], "league_id long, season string, goal string")
     got = sorted(tuple(r)[2:] for r in goals_by_minute(df).collect())
     assert got == [(1, 2, 1, 0, 0), (16, 1, 0, 1, 0), (76, 1, 0, 0, 1), (91, 1, 0, 0, 0)]
+
+
+def test_cards_per_league_kinds(spark):
+    from scoreline.plans.scoring import cards_per_league
+
+    def card(kind):
+        k = "" if kind is None else f"<kind>{kind}</kind>"
+        return f"<incident><minute>10</minute><club>1</club>{k}</incident>"
+    # Made-up incident text in the stored format.
+    first = "<card>" + card("y") + card("y") + card("y2") + card(None) + "</card>"
+    second = "<card>" + card("r") + "</card>"
+    df = spark.createDataFrame([(1, "2015/2016", first), (1, "2015/2016", second),
+                                (1, "2015/2016", "<card />"), (1, "2015/2016", None)],
+                               "league_id long, season string, card string")
+    got = [tuple(r) for r in cards_per_league(df).collect()]
+    assert got == [(1, "2015/2016", 3, 2, 2, 4 / 3)]
+
+
+def test_rating_by_age_odd_rows(spark):
+    from scoreline.plans.players import rating_by_age
+    player = spark.createDataFrame(
+        [(1, "1990-06-15 00:00:00"), (1, "1991-01-01 00:00:00"), (2, None), (None, "1990-01-01")],
+        "player_api_id long, birthday string")
+    attrs = spark.createDataFrame(
+        [(1, 1, "2015-06-14 00:00:00", 70), (2, 1, "2015-06-15 00:00:00", 80),
+         (3, 1, "2015-06-15 00:00:00", None), (4, 2, "2015-01-01 00:00:00", 60),
+         (5, 1, "bad", 50)],
+        "id long, player_api_id long, date string, overall_rating int")
+    got = sorted(tuple(r) for r in rating_by_age(attrs, player).collect())
+    assert got == [(2015, 24, 1, 1, 70.0), (2015, 25, 1, 1, 80.0)]
