@@ -6,11 +6,12 @@ inside the match row; no text leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.incidents import (count_incidents, count_where, element,
                                            incidents, possession_values)
+from scoreline.operators.lookups import keyed_values
 from scoreline.operators.sides import explode_sides
 from scoreline.sources.tables import read_table
 
@@ -108,6 +109,32 @@ def goals_by_minute(matches: DataFrame) -> DataFrame:
         F.count_if(c("_kind") == "owngoal").alias("own_goals"))
 
 
+def top_scorers(matches: DataFrame, player: DataFrame, n: int = 10) -> DataFrame:
+    """Leading scorers of every league-season from the goal incident text: goals
+    (own goals not counted), penalties and headers per player, ranked with ties
+    sharing a place; players ranked ``n`` or better are kept. The player's name
+    is the smallest recorded for the id."""
+    c = F.col
+    inc = matches.where(c("goal").isNotNull()).select(
+        "league_id", "season", F.explode(incidents(c("goal"))).alias("_b"))
+    scored = inc.select(
+        "league_id", "season",
+        F.try_to_number(element(c("_b"), "player"), F.lit("9" * 20)).cast("long")
+        .alias("player_api_id"), element(c("_b"), "kind").alias("_kind")).where(
+        c("player_api_id").isNotNull() & ~F.coalesce(c("_kind") == "owngoal", F.lit(False)))
+    goals = scored.groupBy("league_id", "season", "player_api_id").agg(
+        F.count(F.lit(1)).alias("goals"), F.count_if(c("_kind") == "penalty").alias("penalties"),
+        F.count_if(c("_kind") == "header").alias("headers"))
+    # A league-season has a few hundred scorers, so this window stays small.
+    by_season = Window.partitionBy("league_id", "season").orderBy(F.desc("goals"))
+    ranked = goals.withColumn("rank", F.rank().over(by_season).cast("int")).where(
+        c("rank") <= n)
+    names = keyed_values(player, "player_api_id", "player_name", "_pid", "player_name")
+    out = ranked.join(names, ranked["player_api_id"] == names["_pid"], "left")
+    return out.select("league_id", "season", "player_api_id", "player_name", "goals",
+                      "penalties", "headers", "rank")
+
+
 def goal_events_consistency(matches: DataFrame) -> DataFrame:
     """Matches whose number of goal incidents differs from the score."""
     c = F.col
@@ -174,6 +201,10 @@ def run_goals_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     return goals_by_minute(_m(spark, folder))
 
 
+def run_top_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    return top_scorers(_m(spark, folder), read_table(spark, folder, "player"))
+
+
 def run_goal_events_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return goal_events_consistency(_m(spark, folder))
 

@@ -123,3 +123,20 @@ def test_rating_by_age_odd_rows(spark):
         "id long, player_api_id long, date string, overall_rating int")
     got = sorted(tuple(r) for r in rating_by_age(attrs, player).collect())
     assert got == [(2015, 24, 1, 1, 70.0), (2015, 25, 1, 1, 80.0)]
+
+
+def test_top_scorers_ties_and_own_goals(spark):
+    from scoreline.plans.scoring import top_scorers
+
+    def goal(player, kind):
+        p = "" if player is None else f"<player>{player}</player>"
+        return f"<incident><minute>5</minute><club>1</club>{p}<kind>{kind}</kind></incident>"
+    # Made-up incident text in the stored format.
+    first = "<goal>" + goal(7, "n") + goal(7, "penalty") + goal(8, "header") + "</goal>"
+    second = "<goal>" + goal(8, "n") + goal(9, "owngoal") + goal(None, "n") + "</goal>"
+    matches = spark.createDataFrame([(1, "2015/2016", first), (1, "2015/2016", second)],
+                                    "league_id long, season string, goal string")
+    player = spark.createDataFrame([(7, "Zed"), (7, "Abe"), (8, "Bo")],
+                                   "player_api_id long, player_name string")
+    got = sorted(tuple(r) for r in top_scorers(matches, player, n=1).collect())
+    assert got == [(1, "2015/2016", 7, "Abe", 2, 1, 0, 1), (1, "2015/2016", 8, "Bo", 2, 0, 1, 1)]
