@@ -89,6 +89,31 @@ def cards_per_league(matches: DataFrame) -> DataFrame:
                       .alias("cards_per_match"))
 
 
+def cards_by_club(matches: DataFrame) -> DataFrame:
+    """Per club and league-season, over its matches whose card text is reported:
+    matches, yellow cards (kind ``y``) and red cards (``r``, ``y2``) credited to the
+    club in the text, and cards per match."""
+    c = F.col
+    m = matches.where(c("card").isNotNull() & c("league_id").isNotNull())
+    sides = explode_sides(m, keep=["league_id", "season", "card"],
+                          home={"team_api_id": c("home_team_api_id")},
+                          away={"team_api_id": c("away_team_api_id")}).where(
+        c("team_api_id").isNotNull())
+    club_text = c("team_api_id").cast("string")
+
+    def cards(kinds: tuple[str, ...]):
+        return count_where(c("card"), lambda b: (element(b, "club") == club_text)
+                           & element(b, "kind").isin(*kinds))
+    per_side = sides.select("league_id", "season", "team_api_id", cards(("y",)).alias("_y"),
+                            cards(("r", "y2")).alias("_r"))
+    agg = per_side.groupBy("league_id", "season", "team_api_id").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("_y").cast("long").alias("yellow_cards"),
+        F.sum("_r").cast("long").alias("red_cards"))
+    return agg.select("league_id", "season", "team_api_id", "matches", "yellow_cards",
+                      "red_cards",
+                      ((c("yellow_cards") + c("red_cards")) / c("matches")).alias("cards_per_match"))
+
+
 def goals_by_minute(matches: DataFrame) -> DataFrame:
     """Goal incidents per 15-minute band of every league-season, over matches whose
     goal text is reported: all goals, headers, penalties and own goals. Bands start
@@ -197,6 +222,10 @@ def run_cards_per_league(spark: SparkSession, folder: str) -> DataFrame:
     return cards_per_league(_m(spark, folder))
 
 
+def run_cards_by_club(spark: SparkSession, folder: str) -> DataFrame:
+    return cards_by_club(_m(spark, folder))
+
+
 def run_goals_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     return goals_by_minute(_m(spark, folder))
 

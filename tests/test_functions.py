@@ -140,3 +140,18 @@ def test_top_scorers_ties_and_own_goals(spark):
                                    "player_api_id long, player_name string")
     got = sorted(tuple(r) for r in top_scorers(matches, player, n=1).collect())
     assert got == [(1, "2015/2016", 7, "Abe", 2, 1, 0, 1), (1, "2015/2016", 8, "Bo", 2, 0, 1, 1)]
+
+
+def test_cards_by_club_credits_the_named_club(spark):
+    from scoreline.plans.scoring import cards_by_club
+
+    def card(club, kind):
+        return f"<incident><minute>10</minute><club>{club}</club><kind>{kind}</kind></incident>"
+    # Made-up incident text in the stored format.
+    first = "<card>" + card(1, "y") + card(1, "y2") + card(2, "y") + card(3, "r") + "</card>"
+    df = spark.createDataFrame([(1, "2015/2016", 1, 2, first), (1, "2015/2016", 2, 1, "<card />"),
+                                (1, "2015/2016", 1, 2, None)],
+                               "league_id long, season string, home_team_api_id long, "
+                               "away_team_api_id long, card string")
+    got = sorted(tuple(r) for r in cards_by_club(df).collect())
+    assert got == [(1, "2015/2016", 1, 2, 1, 1, 1.0), (1, "2015/2016", 2, 2, 1, 0, 0.5)]
