@@ -37,12 +37,13 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 def weekly_retention(events: DataFrame) -> DataFrame:
     """Cohorts of users by the week (starting Monday) of their first play: for each
     later week, how many of the cohort played then and their share of the cohort.
+    Plays without a user or a ts are left out.
 
     Plays are first reduced to one row per (user, week), so the per-user window
     and the per-cohort window see at most one row per week of history.
     """
     c = F.col
-    p = _with_start(plays(events)).where(c("userid").isNotNull())
+    p = _with_start(plays(events)).where(c("userid").isNotNull() & c("ts").isNotNull())
     active = p.select("userid", F.to_date(F.date_trunc("week", "start_time")).alias("week")
                       ).distinct()
     cohort = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
