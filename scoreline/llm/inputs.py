@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoreline.session import fresh_path
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +18,16 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     column of the same name (in any letter case) gives way to the new one."""
     taken = {n.lower() for n in names}
     return df.select([df[c] for c in df.columns if c.lower() not in taken])
+
+
+def text_key(text: Column) -> Column:
+    """A 16-byte key of a text's content; NULL counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that later steps neither
+    compute it anew nor depend on the executors that made it."""
+    path = fresh_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
