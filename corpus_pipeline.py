@@ -9,8 +9,9 @@ work at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoreline.llm import decontamination, mixing, quality
+from scoreline.llm import decontamination, lines, mixing, near_duplicates, quality
 from scoreline.llm.inputs import read
 from scoreline.session import fresh_path
 
@@ -21,6 +22,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return scored.where("predicted = 1").select(*docs.columns)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without the runs of lines that an earlier one holds; a document that
+    held nothing else is gone."""
+    cut = lines.remove_repeated_lines(docs)
+    return cut.where((F.col("n_removed") == 0) | (F.trim("text") != "")).select(*docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.keep_one_per_group(docs)
+
+
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     found = decontamination.find_benchmark(docs, read(spark, folder, "benchmark"))
@@ -34,6 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality classifier", keep_good_text),
+    ("line dedup", drop_repeated_lines),
+    ("near duplicates", keep_one_of_near_duplicates),
     ("benchmark decontamination", drop_benchmark_text),
     ("mixing sources", mix_sources),
 ]

@@ -1,8 +1,8 @@
 """Removing long byte strings that repeat anywhere in a corpus, by run-length indexes.
 
 Every ``LENGTH``-byte window of a text is named by the smallest hash of the short grams
-in it, so equal windows have equal names wherever they stand. Neighbouring windows of
-one name form a segment. A segment that occurs twice with the same content is repeated
+in it, so equal windows have equal names wherever they stand. Neighbouring windows with
+their smallest gram in the same place form a segment. A segment that occurs twice with the same content is repeated
 as a whole. What is left to search are different segments of one name, at the edges of
 copied passages: they are brought together by name and indexed in batches.
 
@@ -32,7 +32,7 @@ from scoreline.llm.inputs import read, stored, text_key
 from scoreline.llm.shingles import BLOCK, FACTOR, INVERSE, _powers, mix, raw_texts
 
 LENGTH, GRAM = 200, 24
-LONGEST = 1024  # windows in a segment, at most
+PLACE = np.uint64(2**21 - 1)  # bits for a position in a block
 BATCH = 2_000_000  # bytes indexed at once, about
 SEGMENTS = "key binary, name bigint, content bigint, start int, windows int"
 SPANS = "key binary, start int, stop int"
@@ -69,16 +69,14 @@ def segments(hasher: Hasher, raw: np.ndarray) -> tuple[np.ndarray, ...]:
     found = []
     for at in range(0, max(0, len(raw) - LENGTH + 1), BLOCK - LENGTH + 1):
         sums = hasher.sums(raw[at:at + BLOCK])
-        names = _smallest(hasher.every(sums, GRAM), LENGTH - GRAM + 1)
-        cuts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
-        counts = np.diff(np.append(cuts, len(names)))
-        if counts.max() > LONGEST:
-            pieces = [np.arange(c, c + n, LONGEST) for c, n in zip(cuts, counts)]
-            cuts = np.concatenate(pieces)
-            counts = np.diff(np.append(cuts, len(names)))
+        grams = hasher.every(sums, GRAM)
+        # The position in the low bits lets the leftmost of equal grams win.
+        places = _smallest((grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64), LENGTH - GRAM + 1) & PLACE
+        cuts = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+        counts = np.diff(np.append(cuts, len(places)))
         ends = cuts + counts + LENGTH - 1
         content = mix((sums[ends] - sums[cuts]) * hasher.down[cuts] + counts.astype(np.uint64))
-        found.append((names[cuts].view(np.int64), content.view(np.int64), cuts + at, counts))
+        found.append((grams[places[cuts].astype(np.int64)].view(np.int64), content.view(np.int64), cuts + at, counts))
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.int64),) * 4
 
 
