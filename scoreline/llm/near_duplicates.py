@@ -35,6 +35,7 @@ from scoreline.llm.inputs import read, stored, text_key
 from scoreline.llm.shingles import FACTOR, INVERSE, WordHasher, mix, raw_texts, shingles
 
 BANDS, ROWS = 14, 3  # two texts at similarity 0.8 share a band in all but 4 of 100,000 cases
+PICKS = 4  # members of a bucket with which its texts are compared in a later round
 # Chances that a region of area 1 holds more than 0, 1, 2, ... darts, as bounds of a hash.
 MORE = [np.uint64((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2**64)
         for n in range(12)]
@@ -114,49 +115,59 @@ def _similar(threshold: float):
 
 
 def _links(buckets: DataFrame, elements: DataFrame, threshold: float, number: int) -> DataFrame:
-    """Links between the texts of a bucket and the member picked in this round."""
+    """Links (a, b) between groups: of the texts of a bucket with the members picked in
+    this round, one at first and ``PICKS`` in later rounds."""
     salt = F.col("bucket") if number else F.lit(0)
-    order = F.struct(F.xxhash64(F.lit(number), salt, "node").alias("order"), "node", "component")
-    picked = buckets.groupBy("bucket").agg(F.min(order).alias("picked")).select(
-        F.col("bucket").alias("b"), F.col("picked.node").alias("other"), F.col("picked.component").alias("group"))
-    pairs = (buckets.join(picked, F.col("bucket") == F.col("b")).where("component <> group")
-             .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
-    left = elements.select(F.col("node").alias("a"), F.col("elements").alias("x"))
-    right = elements.select(F.col("node").alias("b"), F.col("elements").alias("y"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
-            .mapInArrow(_similar(threshold), "a binary, b binary"))
+    orders = [F.struct(F.xxhash64(F.lit(number * PICKS + i), salt, "node").alias("order"), "node", "component")
+              for i in range(PICKS if number else 1)]
+    picked = (buckets.groupBy("bucket").agg(F.array(*[F.min(o) for o in orders]).alias("picks"))
+              .select(F.col("bucket").alias("p"), F.explode(F.array_distinct("picks")).alias("pick")))
+    pairs = (buckets.join(picked, F.col("bucket") == F.col("p")).where("component <> pick.component")
+             .select(F.col("component").alias("a"), F.col("pick.component").alias("b"),
+                     F.col("node").alias("m"), F.col("pick.node").alias("n")).distinct())
+    left = elements.select(F.col("node").alias("m"), F.col("elements").alias("x"))
+    right = elements.select(F.col("node").alias("n"), F.col("elements").alias("y"))
+    return (pairs.join(left, "m").join(right, "n").select("a", "b", "x", "y")
+            .mapInArrow(_similar(threshold), "a binary, b binary").distinct())
+
+
+def _regroup(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with each component replaced by the one that it is now part of."""
+    merged = merged.select(F.col("node").alias("was"), F.col("component").alias("now"))
+    return (rows.join(merged, F.col("component") == F.col("was"), "left")
+            .withColumn("component", F.coalesce("now", "component")).drop("was", "now"))
 
 
 def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Groups of different texts: rows (node, component) of text keys, for texts that
-    have a near duplicate."""
+    share a band with another."""
     texts = docs.select(text_key(F.col("text")).alias("node"), F.coalesce("text", F.lit("")).alias("text"))
     members = stored(texts.mapInArrow(_bands, "node binary, bands array<bigint>")
                      .select("node", F.explode("bands").alias("bucket")).distinct())
-    shared = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low <> high").select(F.col("bucket").alias("b")))
-    buckets = stored(members.join(shared, F.col("bucket") == F.col("b"))
-                           .select("bucket", "node", F.col("node").alias("component")))
+    buckets = _open(members.withColumn("component", F.col("node")))
     involved = buckets.select(F.col("node").alias("n")).distinct()
     elements = stored(texts.join(involved, F.col("node") == F.col("n")).select("node", "text")
-                            .dropDuplicates(["node"]).mapInArrow(_elements, "node binary, elements binary"))
-    links, groups, number = None, None, 0
+                      .dropDuplicates(["node"]).mapInArrow(_elements, "node binary, elements binary"))
+    groups = elements.select("node", F.col("node").alias("component"))
+    number = 0
     while True:
         found = stored(_links(buckets, elements, threshold, number))
-        if number and found.isEmpty():
+        if not found.isEmpty():
+            merged = components(found)
+            groups = _regroup(groups, merged)
+            buckets = _open(_regroup(buckets, merged))
+        elif number:
             return groups
-        links = found if links is None else links.unionAll(found)
-        groups = components(links)
-        grouped = (buckets.select("bucket", "node")
-                   .join(groups.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
-                   .select("bucket", "node", F.coalesce("component", "node").alias("component")))
-        open_buckets = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low <> high").select(F.col("bucket").alias("b")))
-        buckets = stored(grouped.join(open_buckets, F.col("bucket") == F.col("b"))
-                               .select("bucket", "node", "component"))
         number += 1
 
 
+def _open(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets whose texts are in more than one group."""
+    mixed = (buckets.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select(F.col("bucket").alias("open")))
+    return stored(buckets.join(mixed, F.col("bucket") == F.col("open")).drop("open"))
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every row's doc_id and text key, with ``group_id``, the smallest doc_id of its
     group of near duplicates, and ``kept``, true for one document of each group."""
