@@ -36,9 +36,10 @@ def line_chunks(text: str, mean_lines: int) -> Iterator[tuple[int, int, bytes]]:
         mark = xxhash.xxh3_64_intdigest(raw)
         written += not line.isspace() and line != ""
         at += len(line) + 1
-        # The rolling hash over two lines: the older one is shifted, then dropped.
+        # The rolling hash over two lines: the older one is shifted, then dropped. A chunk
+        # has two written lines at least; copies fall into step again at the next common cut.
         rolled = (before * 0x9E3779B97F4A7C15 + mark) & 0xFFFFFFFFFFFFFFFF
-        if (rolled >> 32) % mean_lines == 0 or number == len(lines) - 1:
+        if (written > 1 and (rolled >> 32) % (mean_lines - 1) == 0) or number == len(lines) - 1:
             if written > 1:
                 yield start, at - 1, content.digest()
             start, written, content = at, 0, xxhash.xxh3_128()
