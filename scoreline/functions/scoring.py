@@ -17,15 +17,13 @@ def match_outcome(home: Column, away: Column, home_goal: Column, away_goal: Colu
                   target: Column) -> Column:
     """'W', 'D' or 'L' for the club ``target`` (compared by name).
 
-    A draw is 'D' whoever the target is. Otherwise the target wins when it is the
-    home club of a home win or the away club of an away win; when both clubs carry
-    the same name, both sides therefore win. NULL when no rule applies.
+    The winner is a name, so when both clubs carry the same one, both sides win.
+    NULL without a score, and for a target that did not play.
     """
-    return (F.when(home_goal == away_goal, F.lit("D"))
-            .when(((home_goal > away_goal) & (target == home))
-                  | ((home_goal < away_goal) & (target == away)), F.lit("W"))
-            .when(((home_goal > away_goal) & (target == away))
-                  | ((home_goal < away_goal) & (target == home)), F.lit("L")))
+    winner = F.element_at(F.array(away, F.lit(None).cast("string"), home),
+                          (F.signum(home_goal - away_goal) + 2).cast("int"))
+    result = F.when(winner.isNull(), F.lit("D")).when(winner == target, F.lit("W")).otherwise(F.lit("L"))
+    return F.when(home_goal.isNotNull() & away_goal.isNotNull() & target.isin(home, away), result)
 
 
 def points_earned(outcome: Column, win: int = 3, draw: int = 1, loss: int = 0) -> Column:

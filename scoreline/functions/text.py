@@ -41,9 +41,8 @@ def stage_strings(df, spec: TableSpec):
     """Apply the staging rules to every string column of ``df`` that ``spec`` declares."""
     out = []
     for name in df.columns:
-        width = spec.width(name) if name in spec.names else None
-        if width is not None:
-            out.append(staged_string(F.col(name), width).alias(name))
+        if name in spec.names and spec.is_string(name):
+            out.append(staged_string(F.col(name), spec.width(name)).alias(name))
         else:
             out.append(F.col(name))
     return df.select(*out)

@@ -20,7 +20,7 @@ from scoreline.plans.listening import latest_user_rows
 from scoreline.plans.matches import invalid_matches, valid_matches
 from scoreline.plans.quality import check_not_empty
 from scoreline.plans.matches import validation
-from scoreline.plans.standings import points_table
+from scoreline.plans.standings import points_table, season_filter
 from scoreline.schemas import (ARTISTS, POINTS, POINTS_BY_LEAGUE, SOCCER_TABLES, SONGPLAYS, SONGS,
                                STAGING_EVENTS, STAGING_SONGS, TIME, USERS, TableSpec)
 from scoreline.session import fresh_path
@@ -42,9 +42,9 @@ def create_tables(store: TableStore, specs: list[TableSpec]) -> None:
 
 
 def load_csv(store: TableStore, path: str, spec: TableSpec, name: str | None = None,
-             header: bool = True, delimiter: str = ",") -> DataFrame:
+             header: bool = True, delimiter: str = ",", multiline: bool = True) -> DataFrame:
     """Replace a table's rows with a CSV file; on failure the old rows remain."""
-    store.replace(name or spec.name, stage_csv(store.spark, path, spec, header, delimiter), spec)
+    store.replace(name or spec.name, stage_csv(store.spark, path, spec, header, delimiter, multiline), spec)
     return store.read(name or spec.name)
 
 
@@ -171,11 +171,19 @@ def write_bucketed(store: TableStore, name: str, df: DataFrame, column: str,
     return store.read(name)
 
 
+def require_league(matches: DataFrame) -> None:
+    """Fail on a match without a league: no league-season would show that it is missing."""
+    if not matches.where(F.col("league_id").isNull()).isEmpty():
+        raise ValueError("a match without a league cannot be placed in the standings")
+
+
 def refresh_league_seasons(store: TableStore, name: str, matches: DataFrame,
                            league: DataFrame, team: DataFrame, changed: DataFrame,
                            season_prefix: str | None = "2015") -> DataFrame:
     """Recompute the standings of the ``changed`` (league_id, season) pairs from all
-    their matches and overwrite only those partitions of table ``name``."""
+    their matches and overwrite only those partitions of table ``name``. A changed match
+    without a league fails the job before anything is written."""
+    require_league(season_filter(changed, season_prefix))
     touched = matches.join(changed.select("league_id", "season").distinct(),
                            ["league_id", "season"], "left_semi")
     fresh = points_table(touched, league, team, season_prefix, keep_league_id=True)
@@ -211,6 +219,11 @@ def run_songplays_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_fact(store, "songplays", fact, SONGPLAYS)
 
 
+def run_time_dim_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension, computed from the loaded fact table."""
+    return play_plans.time_dim(run_songplays_load(spark, folder))
+
+
 def run_songplay_star_load(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, "star")
     return songplay_star_load(store, read_staged(spark, folder, "staging_events"),
@@ -219,7 +232,7 @@ def run_songplay_star_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_users_dim_latest(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, "users")
-    return users_current(store, read_table(spark, folder, "staging_events"))
+    return users_current(store, read_plays(spark, folder))
 
 
 def run_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:

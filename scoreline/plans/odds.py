@@ -75,7 +75,7 @@ def consensus_columns() -> list[Column]:
     def mean(o: str) -> Column:
         total = sum(F.when(_priced(b), F.col(f"{b}{o}").cast("double")).otherwise(0.0)
                     for b in BOOKMAKERS)
-        return total / n
+        return F.try_divide(total, n)
     return [n.cast("int").alias("bookmakers"), mean("H").alias("mean_home"),
             mean("D").alias("mean_draw"), mean("A").alias("mean_away")]
 

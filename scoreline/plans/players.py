@@ -100,10 +100,10 @@ def team_attributes_asof_match(matches: DataFrame, team_attrs: DataFrame) -> Dat
 def squad_age_by_match(matches: DataFrame, player: DataFrame) -> DataFrame:
     """Average age (days / 365.25) of each starting eleven on the match day."""
     births = player.where(F.col("player_api_id").isNotNull()).groupBy(
-        F.col("player_api_id").alias("_pid")).agg(F.min("birthday").alias("birthday"))
+        F.col("player_api_id").alias("_pid")).agg(F.min(parse_day(F.col("birthday"))).alias("birthday"))
     rows = lineup_rows(matches)
     j = rows.join(births, rows["player_api_id"] == births["_pid"], "left")
-    age = F.datediff(F.col("day"), parse_day(F.col("birthday"))) / 365.25
+    age = F.datediff(F.col("day"), F.col("birthday")) / 365.25
     aged = j.select("id", "side", age.alias("age")).where(F.col("age").isNotNull())
     return aged.groupBy("id", "side").agg(F.count(F.lit(1)).cast("int").alias("aged_players"),
                                           F.avg("age").alias("mean_age"))
@@ -115,11 +115,10 @@ def rating_by_age(attrs: DataFrame, player: DataFrame) -> DataFrame:
     snapshots without a readable day or birthday are left out."""
     c = F.col
     births = player.where(c("player_api_id").isNotNull()).groupBy(
-        c("player_api_id").alias("_pid")).agg(F.min("birthday").alias("birthday"))
+        c("player_api_id").alias("_pid")).agg(F.min(parse_day(F.col("birthday"))).alias("birthday"))
     snaps = usable_snapshots(attrs).where(c("day").isNotNull())
     j = snaps.join(births, snaps["player_api_id"] == births["_pid"])
-    birth = parse_day(c("birthday"))
-    aged = j.select(F.year("day").cast("int").alias("year"), age_on(c("day"), birth).alias("age"),
+    aged = j.select(F.year("day").cast("int").alias("year"), age_on(c("day"), c("birthday")).alias("age"),
                     "player_api_id", "overall_rating").where(c("age").isNotNull())
     return aged.groupBy("year", "age").agg(
         F.count(F.lit(1)).alias("snapshots"), F.count_distinct("player_api_id").alias("players"),

@@ -42,7 +42,7 @@ def null_profile_of(df: DataFrame, table_name: str) -> DataFrame:
     out = counts.selectExpr(f"{_quoted(table_name)} AS table_name", "_rows AS row_count",
                             f"stack({len(cols)}, {pairs}) AS (column_name, null_count)")
     return out.select("table_name", "column_name", F.col("null_count").cast("long"),
-                      "row_count", (F.col("null_count") / F.col("row_count")).alias("null_share"))
+                      "row_count", F.try_divide("null_count", "row_count").alias("null_share"))
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -34,6 +34,10 @@ def _extract(spark, folder):
     return match_extract(*_soccer(spark, folder), season_prefix="2015")
 
 
+def _all_results(spark, folder):
+    return side_results(match_extract(*_soccer(spark, folder), season_prefix=None))
+
+
 def _standings(spark, folder):
     return points_table(*_soccer(spark, folder), season_prefix="2015", keep_league_id=True)
 
@@ -88,7 +92,7 @@ def run_project_rename(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_drop_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Side rows with their helper columns dropped."""
-    return side_results(_extract(spark, folder)).drop("won", "draw", "loss", "goal_scored",
+    return _all_results(spark, folder).drop("won", "draw", "loss", "goal_scored",
                                                       "goal_conceded")
 
 
@@ -103,17 +107,17 @@ def run_match_outcome(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_points_earned(spark: SparkSession, folder: str) -> DataFrame:
-    return side_results(_extract(spark, folder)).select("id", "side", "team_name_stats", "outcome",
+    return _all_results(spark, folder).select("id", "side", "team_name_stats", "outcome",
                                                         "points_earned")
 
 
 def run_goals_for_against(spark: SparkSession, folder: str) -> DataFrame:
-    return side_results(_extract(spark, folder)).select("id", "side", "team_name_stats",
+    return _all_results(spark, folder).select("id", "side", "team_name_stats",
                                                         "goal_scored", "goal_conceded")
 
 
 def run_outcome_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return side_results(_extract(spark, folder)).select("id", "side", "team_name_stats", "won",
+    return _all_results(spark, folder).select("id", "side", "team_name_stats", "won",
                                                         "draw", "loss")
 
 

@@ -30,7 +30,7 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
-    widths: dict[str, int] = field(default_factory=dict)
+    widths: dict[str, int | None] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
 
     @property
@@ -41,10 +41,12 @@ class TableSpec:
     def names(self) -> list[str]:
         return [n for n, _ in self.columns]
 
+    def is_string(self, column: str) -> bool:
+        return isinstance(dict(self.columns)[column], T.StringType)
+
     def width(self, column: str) -> int | None:
-        """Byte width of a string column, None for other types."""
-        dtype = dict(self.columns)[column]
-        if not isinstance(dtype, T.StringType):
+        """Byte width of a string column, None for unbounded text and other types."""
+        if not self.is_string(column):
             return None
         return self.widths.get(column, DEFAULT_WIDTH)
 
@@ -132,6 +134,7 @@ def _match_columns() -> list[tuple[str, T.DataType]]:
 
 
 MATCH = TableSpec("match", tuple(_match_columns()), primary_key=("id",),
+                  widths={c: None for c in INCIDENT_COLUMNS},
                   unique=("match_api_id",))
 
 STAGING_EVENTS = TableSpec(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoreline.functions.text import blank_as_null, truncate_utf8
+from scoreline.functions.text import blank_as_null, staged_string
 from scoreline.operators.guards import fail_if
 from scoreline.schemas import TableSpec
 
@@ -47,10 +47,10 @@ def stage_csv(spark: SparkSession, path: str, spec: TableSpec, header: bool = Tr
                            F.substring(F.col(CORRUPT), 1, 200)))
     out, bad = [], None
     for name, dtype in spec.columns:
-        text = blank_as_null(F.col(name))
         if isinstance(dtype, T.StringType):
-            out.append(truncate_utf8(text, spec.width(name)).alias(name))
+            out.append(staged_string(F.col(name), spec.width(name)).alias(name))
             continue
+        text = blank_as_null(F.col(name))
         value = text.try_cast(dtype)
         broken = text.isNotNull() & value.isNull()
         bad = broken if bad is None else bad | broken
@@ -69,14 +69,14 @@ def stage_csv(spark: SparkSession, path: str, spec: TableSpec, header: bool = Tr
     return typed.select(*spec.names)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Exploratory read: columns named by the header, types inferred from values.
 
     Integer columns are widened to bigint; empty fields are NULL and other text is
     kept as it is. Inference scans the file once more, so declare schemas in jobs.
     """
     df = (spark.read.option("header", True).option("inferSchema", True)
-          .option("quote", '"').option("escape", '"').option("multiLine", True).csv(path))
+          .option("quote", '"').option("escape", '"').option("multiLine", multiline).csv(path))
     return df.select(*[F.col(f.name).cast("long").alias(f.name)
                        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
                        else F.col(f.name) for f in df.schema.fields])

@@ -104,6 +104,11 @@ class TableStore:
         if spec is not None:
             df = conform(df, spec)
             partition_by = partition_by or spec.partition_by
+        elif not partition_by and bucket_by is None and self.exists(name):
+            # A table keeps its partitioning unless its columns change.
+            kept = tuple(c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}")
+                         if c.isPartition)
+            partition_by = kept if set(self.read(name).columns) == set(df.columns) else ()
         location = self._new_location(name)
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
@@ -128,7 +133,12 @@ class TableStore:
                 self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.qualified(name)}")
             return
         writer.save(location)
-        if self.exists(name) and self._same_layout(name, df, partition_by):
+        if partition_by and self.exists(name) and self._same_layout(name, df, partition_by):
+            # Partitions have places of their own, so they are exchanged within the table;
+            # the rows are complete at the new location before the old ones go.
+            written = self.spark.read.schema(df.schema).parquet(location)
+            self._insert(name, written, "static")
+        elif self.exists(name) and self._same_layout(name, df, partition_by):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
         else:
@@ -145,8 +155,10 @@ class TableStore:
 
     def _same_layout(self, name: str, df: DataFrame, partition_by) -> bool:
         current = self.read(name)
+        # The catalog lists partition columns last, wherever they were.
+        declared = sorted(df.schema.fields, key=lambda f: f.name in partition_by)
         if [(f.name, f.dataType) for f in current.schema.fields] != \
-                [(f.name, f.dataType) for f in df.schema.fields]:
+                [(f.name, f.dataType) for f in declared]:
             return False
         meta = self.spark.catalog.listColumns(f"{self.database}.{name}")
         parts = tuple(c.name for c in meta if c.isPartition)
@@ -170,11 +182,15 @@ class TableStore:
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Overwrite only the partitions that ``df`` has rows for (columns matched
         by name)."""
+        self._insert(name, df, "dynamic")
+
+    def _insert(self, name: str, df: DataFrame, mode: str) -> None:
+        """Overwrite all partitions (mode static) or those with new rows (dynamic)."""
         df = df.select(*self.read(name).columns)
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
         # insertInto takes the mode from the session, not from writer options.
-        self.spark.conf.set(key, "dynamic")
+        self.spark.conf.set(key, mode)
         try:
             df.write.insertInto(self.qualified(name), overwrite=True)
         finally:

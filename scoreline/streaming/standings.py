@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scoreline.plans.loads import require_league
 from scoreline.plans.standings import points_table, season_filter
 from scoreline.schemas import MATCH, POINTS_BY_LEAGUE
 from scoreline.sources.store import TableStore, conform
@@ -34,6 +35,7 @@ def start_standings_stream(store: TableStore, stream: DataFrame, league: DataFra
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = season_filter(batch, season_prefix)
+        require_league(kept)
         (kept.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("league_id", "season", "batch_id").parquet(received_dir))

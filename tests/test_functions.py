@@ -7,7 +7,8 @@ from scoreline.functions.dates import (age_on, calendar_parts, epoch_ms_to_times
                                       parse_day)
 from scoreline.functions.incidents import count_incidents, possession_values
 from scoreline.functions.scoring import match_outcome, points_earned, rank_score
-from scoreline.functions.text import blank_as_null, truncate_utf8
+from scoreline.functions.text import blank_as_null, stage_strings, truncate_utf8
+from scoreline.schemas import MATCH
 
 
 def test_truncate_on_character_boundary(spark):
@@ -155,3 +156,9 @@ def test_cards_by_club_credits_the_named_club(spark):
                                "away_team_api_id long, card string")
     got = sorted(tuple(r) for r in cards_by_club(df).collect())
     assert got == [(1, "2015/2016", 1, 2, 1, 1, 1.0), (1, "2015/2016", 2, 2, 1, 0, 0.5)]
+
+
+def test_staging_keeps_incident_text_whole(spark):
+    text = "<goal>" + "x" * 1000
+    row = stage_strings(spark.createDataFrame([(text, "s" * 300)], "goal string, season string"), MATCH).first()
+    assert (row.goal, len(row.season)) == (text, 256)

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from explained import plan_text
+from scoreline.plans import loads
 from scoreline.plans.loads import load_csv, load_dimension, merge_into, new_store
 from scoreline.plans.quality import check_not_empty
 from scoreline.schemas import TEAM, USERS
@@ -101,3 +102,21 @@ def test_bucketed_replace_switches_in_place(spark):
     assert "Exchange" not in plan
     names = [r.name for r in spark.catalog.listTables(store.database)]
     assert names == ["m"]
+
+
+@pytest.mark.parametrize("columns", [("v", "p"), ("p", "v")])
+def test_second_replace_of_a_partitioned_table_serves_the_new_rows(spark, columns):
+    store = loads.new_store(spark, "again")
+    for rows in ([(1, 1), (2, 2)], [(10, 2), (20, 3)]):
+        df = spark.createDataFrame(rows, "v int, p int").select(*columns)
+        store.replace("t", df, partition_by=("p",))
+        assert sorted(tuple(r) for r in store.read("t").select("v", "p").collect()) == rows
+    loads.clear_table(store, "t")
+    assert store.read("t").count() == 0
+    assert [c.name for c in spark.catalog.listColumns(f"{store.database}.t") if c.isPartition] == ["p"]
+
+
+def test_changed_match_without_a_league_fails_the_refresh(spark):
+    changed = spark.createDataFrame([(None, "2015/2016")], "league_id long, season string")
+    with pytest.raises(ValueError, match="without a league"):
+        loads.refresh_league_seasons(None, "t", None, None, None, changed)
