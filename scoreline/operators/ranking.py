@@ -20,6 +20,8 @@ def competition_rank(df: DataFrame, score: str, max_rank: int | None = None,
     the boundary all kept). NULL scores are not ranked and are dropped.
     """
     hist = df.where(F.col(score).isNotNull()).groupBy(score).agg(F.count(F.lit(1)).alias("n"))
+    if max_rank is not None:  # the k-th largest distinct score has rank k or worse
+        hist = hist.orderBy(F.desc(score)).limit(max_rank)
     # The histogram has one row per distinct score, far fewer than items.
     ahead = Window.orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(score, (F.coalesce(F.sum("n").over(ahead), F.lit(0)) + 1)

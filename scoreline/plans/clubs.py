@@ -133,19 +133,13 @@ def longest_unbeaten_run(matches: DataFrame, team: DataFrame) -> DataFrame:
         "league_id", "season", "team_api_id", "result",
         F.sum(F.when(c("result") == "L", 1).otherwise(0)).over(upto).alias("_lg"),
         F.sum(F.when(c("result") != "W", 1).otherwise(0)).over(upto).alias("_wg"))
-    unbeaten = tagged.where(c("result") != "L").groupBy(
-        "league_id", "season", "team_api_id", "_lg").agg(F.count(F.lit(1)).alias("n"))
-    winning = tagged.where(c("result") == "W").groupBy(
-        "league_id", "season", "team_api_id", "_wg").agg(F.count(F.lit(1)).alias("n"))
-    keys = sides.select("league_id", "season", "team_api_id").distinct()
-    ub = unbeaten.groupBy("league_id", "season", "team_api_id").agg(
-        F.max("n").alias("longest_unbeaten"))
-    wn = winning.groupBy("league_id", "season", "team_api_id").agg(
-        F.max("n").alias("longest_winning"))
+    # Every non-win starts a winning group, so each lies within one unbeaten group.
     k = ["league_id", "season", "team_api_id"]
-    return keys.join(ub, k, "left").join(wn, k, "left").select(
-        *k, F.coalesce("longest_unbeaten", F.lit(0)).cast("int").alias("longest_unbeaten"),
-        F.coalesce("longest_winning", F.lit(0)).cast("int").alias("longest_winning"))
+    return (tagged.groupBy(*k, "_lg", "_wg").agg(F.count_if(c("result") != "L").alias("unbeaten"),
+                                                 F.count_if(c("result") == "W").alias("wins"))
+            .groupBy(*k, "_lg").agg(F.sum("unbeaten").alias("unbeaten"), F.max("wins").alias("wins"))
+            .groupBy(*k).agg(F.max("unbeaten").cast("int").alias("longest_unbeaten"),
+                             F.max("wins").cast("int").alias("longest_winning")))
 
 
 def season_over_season(matches: DataFrame, team: DataFrame) -> DataFrame:

@@ -183,12 +183,6 @@ def latest_user_rows(events: DataFrame) -> DataFrame:
     return p.groupBy("userid").agg(F.min_by(row, key).alias("r")).select("userid", "r.*")
 
 
-def merge_users(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert by userid: rows of ``updates`` replace or add, others stay."""
-    kept = current.join(updates.select("userid"), "userid", "left_anti")
-    return kept.unionByName(updates)
-
-
 def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Per day: plays, plays matching no catalogue row, and their share."""
     keys = catalogue_keys(songs).select("_title", "_artist", "_dur").distinct().withColumn(

@@ -166,8 +166,8 @@ def write_partitioned(store: TableStore, name: str, df: DataFrame,
 def write_bucketed(store: TableStore, name: str, df: DataFrame, column: str,
                    buckets: int) -> DataFrame:
     """Store ``df`` bucketed and sorted by ``column``: joins and windows on it read
-    without a shuffle."""
-    store.replace(name, df, bucket_by=(buckets, column), sort_by=(column,))
+    without a shuffle. Rows are brought together by bucket first, so each bucket is one file."""
+    store.replace(name, df.repartition(buckets, column), bucket_by=(buckets, column), sort_by=(column,))
     return store.read(name)
 
 
@@ -245,10 +245,11 @@ def run_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*POINTS_BY_LEAGUE.names)
 
 
-def run_write_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+def run_write_bucketed(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Matches stored by league; choose ``buckets`` by the number of leagues."""
     store = new_store(spark, "matches")
     stored = write_bucketed(store, "matches_by_league", read_table(spark, folder, "match"),
-                            "league_id", 16)
+                            "league_id", buckets)
     return stored.select("id", "league_id", "season", "stage", "date", "home_team_api_id",
                          "away_team_api_id", "home_team_goal", "away_team_goal")
 

@@ -72,23 +72,23 @@ def songplays_fact(events: DataFrame, songs: DataFrame, check: bool = True) -> D
     return require_columns(fact, list(SONGPLAYS.not_null), "songplays") if check else fact
 
 
-def users_dim(events: DataFrame) -> DataFrame:
+def users_dim(events: DataFrame, check: bool = True) -> DataFrame:
     """Distinct user descriptions among plays; a user seen at two levels has two rows."""
     users = plays(events).select(
         "userid", F.col("firstname").alias("first_name"),
         F.col("lastname").alias("last_name"), "gender", "level").distinct()
-    return require_columns(users, list(USERS.not_null), "users")
+    return require_columns(users, list(USERS.not_null), "users") if check else users
 
 
-def songs_dim(songs: DataFrame) -> DataFrame:
+def songs_dim(songs: DataFrame, check: bool = True) -> DataFrame:
     """Distinct catalogue songs with the duration in whole seconds."""
     out = songs.select(
         F.col("song_id").alias("songid"), "title", F.col("artist_id").alias("artistid"),
         "year", whole_seconds(F.col("duration")).alias("duration")).distinct()
-    return require_columns(out, list(SONGS.not_null), "songs")
+    return require_columns(out, list(SONGS.not_null), "songs") if check else out
 
 
-def artists_dim(songs: DataFrame) -> DataFrame:
+def artists_dim(songs: DataFrame, check: bool = True) -> DataFrame:
     """Distinct artist descriptions with whole-number coordinates. Each location
     variant of an artist is its own row."""
     out = songs.select(
@@ -96,7 +96,7 @@ def artists_dim(songs: DataFrame) -> DataFrame:
         F.col("artist_location").alias("location"),
         whole_seconds(F.col("artist_latitude")).alias("lattitude"),
         whole_seconds(F.col("artist_longitude")).alias("longitude")).distinct()
-    return require_columns(out, list(ARTISTS.not_null), "artists")
+    return require_columns(out, list(ARTISTS.not_null), "artists") if check else out
 
 
 def time_dim(fact: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.plans.matches import lineup_rows, validation
-from scoreline.schemas import PLAYER_ATTRIBUTES, SOCCER_TABLES
-from scoreline.sources.tables import read_table
+from scoreline.plans.plays import artists_dim, songplays_fact, songs_dim, users_dim
+from scoreline.schemas import ARTISTS, PLAYER_ATTRIBUTES, SOCCER_TABLES, SONGPLAYS, SONGS, USERS
+from scoreline.sources.tables import read_plays, read_staged, read_table
 
 PROFILED = ("country", "league", "team", "team_attributes", "player", "player_attributes",
             "match", "staging_songs", "staging_events")
@@ -80,6 +81,25 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def audit_star_schema(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Every NULL and repeated key among the rows of the song-play tables that breaks a
+    declared NOT NULL or primary-key rule."""
+    tables = [(SONGPLAYS, songplays_fact(events, songs, check=False)),
+              (USERS, users_dim(events, check=False)), (SONGS, songs_dim(songs, check=False)),
+              (ARTISTS, artists_dim(songs, check=False))]
+    parts = []
+    for spec, df in tables:
+        nulls = df.agg(*[F.count_if(F.col(n).isNull()).alias(n) for n in spec.not_null])
+        listed = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).alias("occurrences"))
+                           for n in spec.not_null])
+        parts.append(nulls.select(F.inline(listed)).where("occurrences > 0").select(
+            F.lit(spec.name).alias("table_name"), F.lit("not null").alias("constraint_type"),
+            "column_name", F.lit(None).cast("string").alias("value"), "occurrences"))
+        parts += [key_violations(df, spec.name, n, "primary key").where("value IS NOT NULL")
+                  for n in spec.primary_key]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dangling(refs: DataFrame, target: DataFrame, relation: str) -> DataFrame:
     """checked / missing / distinct_missing for one reference column ``ref``
     against the key column ``key`` of ``target``."""
@@ -198,6 +218,10 @@ def run_audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return audit_constraints(_soccer(spark, folder))
 
 
+def run_audit_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_star_schema(read_plays(spark, folder), read_staged(spark, folder, "staging_songs"))
+
+
 def run_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return referential_integrity(_soccer(spark, folder))
 

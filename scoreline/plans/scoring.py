@@ -114,6 +114,28 @@ def cards_by_club(matches: DataFrame) -> DataFrame:
                       ((c("yellow_cards") + c("red_cards")) / c("matches")).alias("cards_per_match"))
 
 
+def match_stats_by_club(matches: DataFrame) -> DataFrame:
+    """Per club and league-season: matches that report any incident text, shots on and
+    off target, fouls committed, corners and crosses credited to the club. A count
+    covers the matches whose text is not NULL, and is NULL if the club has none."""
+    c = F.col
+    texts = {"shots_on": "shoton", "shots_off": "shotoff", "fouls": "foulcommit",
+             "corners": "corner", "crosses": "cross_stat"}
+    home, away = c("home_team_api_id"), c("away_team_api_id")
+
+    def side(club):
+        return {"team_api_id": club} | {
+            name: count_where(c(text), lambda b: element(b, "club") == club.cast("string"))
+            for name, text in texts.items()}
+    reporting = matches.where(F.coalesce(*texts.values()).isNotNull())
+    # A match of a club with itself is one match of that club.
+    sides = explode_sides(reporting, ["league_id", "season"], side(home),
+                          side(F.when(~away.eqNullSafe(home), away)))
+    return sides.where(c("team_api_id").isNotNull()).groupBy(
+        "league_id", "season", "team_api_id").agg(
+        F.count(F.lit(1)).alias("matches"), *[F.sum(n).cast("long").alias(n) for n in texts])
+
+
 def goals_by_minute(matches: DataFrame) -> DataFrame:
     """Goal incidents per 15-minute band of every league-season, over matches whose
     goal text is reported: all goals, headers, penalties and own goals. Bands start
@@ -226,6 +248,10 @@ def run_cards_by_club(spark: SparkSession, folder: str) -> DataFrame:
     return cards_by_club(_m(spark, folder))
 
 
+def run_match_stats_by_club(spark: SparkSession, folder: str) -> DataFrame:
+    return match_stats_by_club(_m(spark, folder))
+
+
 def run_goals_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     return goals_by_minute(_m(spark, folder))
 

@@ -213,7 +213,8 @@ def run_sort_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sort_team_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Team rows ordered by day, home club name, side and match id."""
-    rows = team_rows(_extract(spark, folder)).withColumn("day", parse_day(F.col("date")))
+    extract = match_extract(*_soccer(spark, folder), season_prefix=None)
+    rows = team_rows(extract).withColumn("day", parse_day(F.col("date")))
     return rows.orderBy(F.asc_nulls_last("day"), F.asc_nulls_last("home_team"), "side_order",
                         "id")
 

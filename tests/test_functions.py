@@ -162,3 +162,17 @@ def test_staging_keeps_incident_text_whole(spark):
     text = "<goal>" + "x" * 1000
     row = stage_strings(spark.createDataFrame([(text, "s" * 300)], "goal string, season string"), MATCH).first()
     assert (row.goal, len(row.season)) == (text, 256)
+
+
+def test_match_stats_count_only_reported_texts(spark):
+    from scoreline.plans.scoring import match_stats_by_club
+
+    def text(*clubs):
+        return "".join(f"<incident><club>{c}</club></incident>" for c in clubs)
+    # Made-up incident text in the stored format; club 9 plays in neither match.
+    rows = [(1, "s", 1, 2, text(1, 1, 2, 9), "", None, None, None), (1, "s", 1, 1, None, text(1), None, None, None),
+            (1, "s", 3, 1, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "league_id long, season string, home_team_api_id long, away_team_api_id long, "
+                                     "shoton string, shotoff string, foulcommit string, corner string, cross_stat string")
+    got = sorted(tuple(r)[2:] for r in match_stats_by_club(df).collect())
+    assert got == [(1, 2, 2, 1, None, None, None), (2, 1, 1, 0, None, None, None)]

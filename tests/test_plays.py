@@ -121,3 +121,18 @@ def test_level_durations(spark):
     got = sorted(tuple(r) for r in level_durations(events).collect())
     assert got == [(1, "free", 2, 500, True), (1, "paid", 1, 300, False),
                    (2, "free", 1, 0, False), (2, "paid", 1, 30, True)]
+
+
+def test_star_schema_audit_reports_nulls_and_repeated_keys(spark):
+    from scoreline.plans.quality import audit_star_schema
+    from scoreline.schemas import STAGING_EVENTS, STAGING_SONGS
+
+    def table(spec, rows):
+        return spark.createDataFrame([tuple(r.get(n) for n in spec.names) for r in rows], spec.schema)
+    play = {"page": "NextSong", "sessionid": 1, "ts": 1000, "userid": 5, "level": "free"}
+    events = table(STAGING_EVENTS, [play, play | {"level": "paid", "ts": 5000}, play | {"userid": None, "ts": 9000}])
+    songs = table(STAGING_SONGS, [{"song_id": "a", "title": "x"}, {"song_id": "a", "title": "y", "artist_id": "b"}])
+    got = {tuple(r) for r in audit_star_schema(events, songs).collect()}
+    assert got == {("songplays", "not null", "userid", None, 1), ("users", "not null", "userid", None, 1),
+                   ("users", "primary key", "userid", "5", 2), ("songs", "primary key", "songid", "a", 2),
+                   ("artists", "not null", "artistid", None, 1)}
