@@ -9,6 +9,8 @@ on partial (map-side) aggregation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -234,15 +236,17 @@ def approx_session_length_quantiles(events: DataFrame, accuracy: int = 10000) ->
 def approx_top_songs(events: DataFrame, share: float = 0.001) -> DataFrame:
     """Songs (song, artist) holding at least ``share`` of all plays with a song.
 
-    Counts are combined map-side before the shuffle, so one pass over the log
-    moves only one partial count per song and partition; the total is a one-row
-    aggregate joined to every candidate.
+    One pass: a frequent-items sketch of bounded size per task gives the counts, which
+    are off by far less than ``share`` of all plays.
     """
-    p = plays(events).where(F.col("song").isNotNull())
-    counts = p.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
-    total = counts.agg(F.sum("plays").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(
-        F.col("plays") >= F.col("_total") * share).select("song", "artist", "plays")
+    song = F.struct("song", "artist")
+    kind = "song string, artist string"
+    found = (plays(events).where(F.col("song").isNotNull()).select(F.to_json(song).alias("item"))
+             .agg(F.count(F.lit(1)).alias("total"),
+                  F.expr(f"approx_top_k(item, {math.ceil(1 / share)}, 65536)").alias("top")))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * share)
+            .select(F.from_json("item", kind).alias("item"), F.col("count").alias("plays"))
+            .select("item.song", "item.artist", "plays"))
 
 
 def _raw(spark, folder):
