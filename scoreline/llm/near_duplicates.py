@@ -9,11 +9,11 @@ lowest dart of each coordinate makes the signature: two texts agree in a coordin
 with a probability equal to their weighted Jaccard similarity.
 
 Signatures are cut into bands; texts that share a band are compared. In every bucket
-all texts are compared with one member, picked by a hash, not with each other: first the
-same member wherever it stands, then another one in each bucket. Rounds with newly
-picked members go on among the texts of a bucket that are still in different groups,
-until a round finds no more links. Similarity is always computed
-from the whole texts; groups are the connected components of the links.
+all texts are compared with a few members, picked by a hash, not with each other: first
+with one, then with sixteen. A bucket of up to sixteen texts is done then; in larger ones,
+rounds with newly picked members go on while texts are in different groups, until a round
+finds no more links. Similarity is always computed from the whole texts; groups are the
+connected components of the links.
 
 Defined results: words are compared in lower case without punctuation; equal texts
 always share a group; texts without words are in a group only with equal ones; a NULL
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.llm.components import components
@@ -35,7 +35,7 @@ from scoreline.llm.inputs import read, stored, text_key
 from scoreline.llm.shingles import FACTOR, INVERSE, WordHasher, mix, raw_texts, shingles
 
 BANDS, ROWS = 14, 3  # two texts at similarity 0.8 share a band in all but 4 of 100,000 cases
-PICKS = 4  # members of a bucket with which its texts are compared in a later round
+PICKS = 16  # members of a bucket with which its texts are compared in a later round
 # Chances that a region of area 1 holds more than 0, 1, 2, ... darts, as bounds of a hash.
 MORE = [np.uint64((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2**64)
         for n in range(12)]
@@ -116,15 +116,18 @@ def _similar(threshold: float):
 
 def _links(buckets: DataFrame, elements: DataFrame, threshold: float, number: int) -> DataFrame:
     """Links (a, b) between groups: of the texts of a bucket with the members picked in
-    this round, one at first and ``PICKS`` in later rounds."""
-    salt = F.col("bucket") if number else F.lit(0)
-    orders = [F.struct(F.xxhash64(F.lit(number * PICKS + i), salt, "node").alias("order"), "node", "component")
-              for i in range(PICKS if number else 1)]
-    picked = (buckets.groupBy("bucket").agg(F.array(*[F.min(o) for o in orders]).alias("picks"))
-              .select(F.col("bucket").alias("p"), F.explode(F.array_distinct("picks")).alias("pick")))
+    this round, one at first and ``PICKS`` in later rounds. A member's order is the same
+    in all buckets, so buckets with much in common pick the same ones and give the same
+    pairs, which are compared once."""
+    order = Window.partitionBy("bucket").orderBy("order", "node")
+    picked = (buckets.withColumn("order", F.xxhash64(F.lit(number), "node"))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= (PICKS if number else 1))
+              .select(F.col("bucket").alias("p"), F.struct("node", "component").alias("pick")))
+    member = F.struct("node", "component")
     pairs = (buckets.join(picked, F.col("bucket") == F.col("p")).where("component <> pick.component")
-             .select(F.col("component").alias("a"), F.col("pick.component").alias("b"),
-                     F.col("node").alias("m"), F.col("pick.node").alias("n")).distinct())
+             .select(F.least(member, "pick").alias("one"), F.greatest(member, "pick").alias("other")).distinct()
+             .select(F.col("one.component").alias("a"), F.col("other.component").alias("b"),
+                     F.col("one.node").alias("m"), F.col("other.node").alias("n")))
     left = elements.select(F.col("node").alias("m"), F.col("elements").alias("x"))
     right = elements.select(F.col("node").alias("n"), F.col("elements").alias("y"))
     return (pairs.join(left, "m").join(right, "n").select("a", "b", "x", "y")
@@ -155,16 +158,18 @@ def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         if not found.isEmpty():
             merged = components(found)
             groups = _regroup(groups, merged)
-            buckets = _open(_regroup(buckets, merged))
+            # All texts of a bucket of up to PICKS have been compared with each other.
+            buckets = _open(_regroup(buckets, merged), PICKS if number else 1)
         elif number:
             return groups
         number += 1
 
 
-def _open(buckets: DataFrame) -> DataFrame:
-    """The rows of buckets whose texts are in more than one group."""
-    mixed = (buckets.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select(F.col("bucket").alias("open")))
+def _open(buckets: DataFrame, compared: int = 1) -> DataFrame:
+    """The rows of buckets of more than ``compared`` texts that are in more than one group."""
+    mixed = (buckets.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count("*").alias("texts"))
+             .where((F.col("low") != F.col("high")) & (F.col("texts") > compared)).select(F.col("bucket").alias("open")))
     return stored(buckets.join(mixed, F.col("bucket") == F.col("open")).drop("open"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+@cache
 def _powers(factor: np.uint64, count: int) -> np.ndarray:
     steps = np.full(count, factor, np.uint64)
     steps[0] = 1
