@@ -36,6 +36,7 @@ from scoreline.llm.shingles import FACTOR, INVERSE, WordHasher, mix, raw_texts,
 
 BANDS, ROWS = 14, 3  # two texts at similarity 0.8 share a band in all but 4 of 100,000 cases
 PICKS = 16  # members of a bucket with which its texts are compared in a later round
+PART = 256  # texts of a bucket that are compared in one place
 # Chances that a region of area 1 holds more than 0, 1, 2, ... darts, as bounds of a hash.
 MORE = [np.uint64((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2**64)
         for n in range(12)]
@@ -105,33 +106,46 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return shared / max(1, len(both) - shared)
 
 
-def _similar(threshold: float):
+def _compared(threshold: float):
+    """Links between the rows of a bucket's part and its picked members, which come first."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, picked = None, []
         for batch in batches:
-            near = [similarity(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32))
-                    >= threshold for x, y in zip(batch.column(2), batch.column(3))]
-            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+            links = set()
+            for bucket, part, member, component, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                if place != (bucket, part):
+                    place, picked = (bucket, part), []
+                own = np.frombuffer(raw, np.uint32)
+                if not member:
+                    picked.append((component, own))
+                    continue
+                for other, theirs in picked:
+                    pair = (min(component, other), max(component, other))
+                    if (component != other and pair not in links
+                            and min(len(own), len(theirs)) >= threshold * max(len(own), len(theirs))
+                            and similarity(own, theirs) >= threshold):
+                        links.add(pair)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.binary()) for i in (0, 1)],
+                                             names=["a", "b"])
     return compare
 
 
 def _links(buckets: DataFrame, elements: DataFrame, threshold: float, number: int) -> DataFrame:
     """Links (a, b) between groups: of the texts of a bucket with the members picked in
-    this round, one at first and ``PICKS`` in later rounds. A member's order is the same
-    in all buckets, so buckets with much in common pick the same ones and give the same
-    pairs, which are compared once."""
+    this round, one at first and ``PICKS`` in later rounds. Large buckets are dealt out in
+    parts; the picked members go to each part and the others stream past them, so no
+    pair is ever a row."""
+    parts = F.ceil(F.col("texts") / PART).cast("int")
     order = Window.partitionBy("bucket").orderBy("order", "node")
     picked = (buckets.withColumn("order", F.xxhash64(F.lit(number), "node"))
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= (PICKS if number else 1))
-              .select(F.col("bucket").alias("p"), F.struct("node", "component").alias("pick")))
-    member = F.struct("node", "component")
-    pairs = (buckets.join(picked, F.col("bucket") == F.col("p")).where("component <> pick.component")
-             .select(F.least(member, "pick").alias("one"), F.greatest(member, "pick").alias("other")).distinct()
-             .select(F.col("one.component").alias("a"), F.col("other.component").alias("b"),
-                     F.col("one.node").alias("m"), F.col("other.node").alias("n")))
-    left = elements.select(F.col("node").alias("m"), F.col("elements").alias("x"))
-    right = elements.select(F.col("node").alias("n"), F.col("elements").alias("y"))
-    return (pairs.join(left, "m").join(right, "n").select("a", "b", "x", "y")
-            .mapInArrow(_similar(threshold), "a binary, b binary").distinct())
+              .select("bucket", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+                      F.lit(False).alias("member"), "component", "node"))
+    members = buckets.select("bucket", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"),
+                             F.lit(True).alias("member"), "component", "node")
+    return (picked.unionAll(members).join(elements, "node").drop("node")
+            .repartition("bucket", "part").sortWithinPartitions("bucket", "part", "member")
+            .mapInArrow(_compared(threshold), "a binary, b binary").distinct())
 
 
 def _regroup(rows: DataFrame, merged: DataFrame) -> DataFrame:
@@ -166,11 +180,13 @@ def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _open(buckets: DataFrame, compared: int = 1) -> DataFrame:
-    """The rows of buckets of more than ``compared`` texts that are in more than one group."""
+    """The rows of buckets of more than ``compared`` texts that are in more than one group,
+    with the number of ``texts`` of their bucket."""
     mixed = (buckets.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                            F.count("*").alias("texts"))
-             .where((F.col("low") != F.col("high")) & (F.col("texts") > compared)).select(F.col("bucket").alias("open")))
-    return stored(buckets.join(mixed, F.col("bucket") == F.col("open")).drop("open"))
+             .where((F.col("low") != F.col("high")) & (F.col("texts") > compared)).select(F.col("bucket").alias("open"), "texts"))
+    return stored(buckets.drop("texts").join(mixed, F.col("bucket") == F.col("open"))
+                  .drop("open"))
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
