@@ -26,7 +26,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Documents without the runs of lines that an earlier one holds; a document that
     held nothing else is gone."""
     cut = lines.remove_repeated_lines(docs)
-    return (cut.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    return (cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
             .withColumn("n_chars", F.length("text")).select(*docs.columns))
 
 

@@ -89,6 +89,25 @@ def test_repeated_lines_go_but_the_first_stay(spark):
     assert got[2].n_removed > 10 and got[2].text.startswith("other\n") and got[2].text.endswith("\nend")
 
 
+def test_short_repeated_passages_go_whole(spark):
+    def line(*seed):
+        return " ".join(words(str(seed), 6))
+
+    rows, want = [], {}
+    for n in range(2, 7):
+        for case in range(8):
+            passage = [line(n, case, i) for i in range(n)]
+            first, other = len(rows), 1000 + len(rows)
+            rows.append((first, "\n".join([line(first, "a"), *passage, line(first, "b")])))
+            rows.append((other, "\n".join([line(other, "a"), line(other, "b"), *passage, line(other, "c")])))
+            want[first] = (rows[-2][1], 0)
+            want[other] = ("\n".join(line(other, x) for x in "abc"), n)
+    rows += [(5000, "la\nla\nla"), (5001, "one\ntwo\n\none\ntwo"), (5002, "x\nla\nla\nla\ny\none")]
+    want |= {5000: ("la\nla\nla", 0), 5001: ("one\ntwo\n", 2), 5002: ("x\ny\none", 3)}
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == want
+
+
 def test_embedding_links_against_brute_force(spark):
     pick = np.random.default_rng(3)
     base = pick.normal(size=(60, 16))
