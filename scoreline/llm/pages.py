@@ -6,7 +6,7 @@ expression without alternatives: what repeats becomes a repeated group, what onl
 pages have becomes optional. Each slot of the wrapper has a place, its chain of
 containers. Places inside menus, headers, footers, sidebars, notices, adverts, forms and
 comments are the page's frame. If the wrapper has slots inside an article or main
-element, the text of the host's pages is what fills those; else, what fills every slot
+element and a page fills any of them, these are its text; else, what fills every slot
 outside the frame. Every page is then read whole through its host's wrapper.
 
 Defined results: NULL or empty html has an empty text; pages without a host share a
@@ -145,14 +145,11 @@ def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def main_text(page: str, has_main: bool) -> str:
     """The blocks of ``page`` that fill content slots of its host's wrapper."""
-    known: dict[tuple[str, ...], bool] = {}
-    kept = []
-    for place, line in slots(page):
-        if place not in known:
-            known[place] = not is_frame(place) and (in_main(place) or not has_main)
-        if known[place]:
-            kept.append(line)
-    return "\n\n".join(kept)
+    filled = list(slots(page))
+    content = {place for place, _ in filled if not is_frame(place)}
+    if has_main:
+        content = set(filter(in_main, content)) or content
+    return "\n\n".join(line for place, line in filled if place in content)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -151,6 +151,14 @@ def test_page_text_leaves_the_frame_out(spark):
     assert got == {1: "A & b\n\none two three\n\nfour", 2: "just text", 3: "", 4: ""}
 
 
+def test_pages_of_another_template_keep_their_text(spark):
+    rows = [(n, f"http://a.example/{n}", f"<body><p>Top</p><article><p>story {n}</p></article></body>") for n in range(9)]
+    rows.append((9, "http://a.example/old", "<body><nav>Menu</nav><div><p>an old story</p></div></body>"))
+    got = {r.page_id: r.text for r in pages.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: f"story {n}" for n in range(9)} | {9: "an old story"}
+
+
 def test_quality_learns_from_labels_and_scores_every_text(spark):
     rows = [(i, " ".join(words(i, 40)) if i % 2 else "%%% " * 40) for i in range(200)] + [(999, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
