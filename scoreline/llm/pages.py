@@ -1,16 +1,21 @@
 """The main text of web pages, by wrappers inferred per host.
 
-Pages of one host share a template. A few of them per host are read as streams of
-container tags and text slots and aligned one after the other into a wrapper, a regular
-expression without alternatives: what repeats becomes a repeated group, what only some
-pages have becomes optional. Each slot of the wrapper has a place, its chain of
-containers. Places inside menus, headers, footers, sidebars, notices, adverts, forms and
-comments are the page's frame. If the wrapper has slots inside an article or main
-element and a page fills any of them, these are its text; else, what fills every slot
-outside the frame. Every page is then read whole through its host's wrapper.
+Pages of one host share a template. A few of them per host are read as streams of text
+slots, each with its place (its chain of containers), and aligned one after the other
+into a wrapper, a regular expression without alternatives: what repeats becomes a
+repeated group, what only some pages have becomes optional. What every page has, at the
+same place and with the same text, is the template's own text.
+
+Places inside menus, headers, footers, sidebars, notices, adverts, forms and comments are
+the page's frame, told by element names and by words in class, id and role. Such words
+mean nothing on the body, on an article or main part, or where they only say what stands
+beside ("with-sidebar"). The text of a page is what fills its article or main part. If
+all of these stand in containers marked as frame by words, or there is none, it is the
+longer of two: what fills these parts, or what is neither frame nor the template's.
 
 Defined results: NULL or empty html has an empty text; pages without a host share a
-wrapper; a place that no sampled page had is judged by the same rules.
+wrapper; sampled pages that are mostly alike are copies and tell nothing about their
+template; a page with only the template's text outside the frame keeps it.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +49,8 @@ FRAME_WORD = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|spon
                         r"notices?|popup|modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?|"
                         r"header|footer|sidebar|related|share|social|comments?|disqus|replies|respond|"
                         r"login|search)(?:$|[\s_-])", re.I)
+# Words that say what a part of the page stands beside, or lacks.
+BESIDE = re.compile(r"(?:^|(?<=[\s_-]))(?:no|with|without|has)[_-]\S*")
 MAIN = ("article", "main")
 
 
@@ -79,12 +87,27 @@ def slots(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
-def is_frame(place: tuple[str, ...]) -> bool:
-    return any(part.partition(" ")[0] in FRAME or FRAME_WORD.search(part.partition(" ")[2]) for part in place)
+def is_main(part: str) -> bool:
+    return part.partition(" ")[0] in MAIN or part.endswith(" main")
 
 
 def in_main(place: tuple[str, ...]) -> bool:
-    return any(part.partition(" ")[0] in MAIN or part.endswith(" main") for part in place)
+    return any(map(is_main, place))
+
+
+def is_frame(place: tuple[str, ...]) -> bool:
+    for part in place:
+        name, _, marks = part.partition(" ")
+        if name in FRAME or (name != "body" and not is_main(part) and FRAME_WORD.search(BESIDE.sub(" ", marks))):
+            return True
+    return False
+
+
+def in_held_main(place: tuple[str, ...]) -> bool:
+    """Whether a place is in an article or main part and outside the frame, if the words
+    of the containers that hold this part are left out."""
+    above = next((i for i, part in enumerate(place) if is_main(part)), None)
+    return above is not None and not is_frame((*(p.partition(" ")[0] for p in place[:above]), *place[above:]))
 
 
 def fold(stream: list) -> list:
@@ -118,38 +141,57 @@ def align(wrapper: list, page: list) -> list:
     return result
 
 
-def places(wrapper: list | tuple) -> Iterator[tuple[str, ...]]:
-    """The places of all slots of a wrapper."""
+def required(wrapper: list | tuple) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The slots of a wrapper that every page fills."""
     for kind, inner in wrapper:
         if kind == "slot":
             yield inner
-        else:
-            yield from places(inner)
+        elif kind == "+":
+            yield from required(inner)
 
 
-def infer(pages: list[str]) -> list:
-    """A wrapper for all ``pages``, aligned one after the other."""
+def infer(pages: list[list[tuple[tuple[str, ...], str]]]) -> list:
+    """A wrapper for all ``pages``, given by their slots, aligned one after the other."""
     wrapper: list = []
     for number, page in enumerate(pages):
-        stream = fold([("slot", place) for place, _ in slots(page)])
+        stream = fold([("slot", slot) for slot in page])
         wrapper = align(wrapper, stream) if number else stream
     return wrapper
 
 
+def slot_key(place: tuple[str, ...], line: str) -> bytes:
+    return xxhash.xxh3_64_digest("\n".join((*place, line)).encode())
+
+
+def template_text(pages: list[str]) -> list[bytes]:
+    """Keys of the slots outside the frame that hold the template's own text."""
+    filled = [[slot for slot in slots(page) if not is_frame(slot[0])] for page in sorted(pages)]
+    if len(filled) < 2:
+        return []
+    fixed = set(required(infer(filled)))
+    total = sum(len(line) for page in filled for _, line in page)
+    alike = sum(len(line) for page in filled for place, line in page if (place, line) in fixed)
+    return sorted(slot_key(*slot) for slot in fixed) if 2 * alike < total else []
+
+
 def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        main = [any(in_main(p) and not is_frame(p) for p in places(infer(sorted(pages))))
-                for pages in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(main, pa.bool_())], names=["h", "has_main"])
+        fixed = [template_text(pages) for pages in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fixed, pa.list_(pa.binary()))],
+                                         names=["h", "template"])
 
 
-def main_text(page: str, has_main: bool) -> str:
-    """The blocks of ``page`` that fill content slots of its host's wrapper."""
+def main_text(page: str, template: list[bytes]) -> str:
+    """The blocks of ``page`` that fill its content slots."""
     filled = list(slots(page))
-    content = {place for place, _ in filled if not is_frame(place)}
-    if has_main:
-        content = set(filter(in_main, content)) or content
-    return "\n\n".join(line for place, line in filled if place in content)
+    framed = {place: is_frame(place) for place, _ in filled}
+    outside = [slot for slot in filled if not framed[slot[0]]]
+    content = [slot for slot in outside if in_main(slot[0])]
+    if not content:
+        own = [slot for slot in outside if slot_key(*slot) not in template] if template else outside
+        held = [slot for slot in filled if in_held_main(slot[0])]
+        content = max(own or outside, held, key=lambda found: sum(len(line) for _, line in found))
+    return "\n\n".join(line for _, line in content)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -162,21 +204,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     sampled = (pages.where("html IS NOT NULL").groupBy(host.alias("h"), F.pmod(order, F.lit(SAMPLES)).alias("range"))
                .agg(F.min_by("html", order).alias("page")))
     wrappers = stored(sampled.groupBy("h").agg(F.collect_list("page").alias("pages"))
-                      .mapInArrow(_wrappers, "h string, has_main boolean"))
+                      .mapInArrow(_wrappers, "h string, template array<binary>"))
     schema = kept.schema.add("text", "string").add("n_chars", "long")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns))
-            texts = [main_text(page or "", bool(main)) for page, main in
-                     zip(columns["html"].to_pylist(), columns["has_main"].to_pylist())]
+            texts = [main_text(page or "", template or []) for page, template in
+                     zip(columns["html"].to_pylist(), columns["template"].to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [columns[n] for n in names] + [pa.array(texts, pa.string()),
                                                pa.array([len(t) for t in texts], pa.int64())],
                 names=[*names, "text", "n_chars"])
 
     rows = pages.select(*names, "html", host.alias("_host"))
-    return (rows.join(wrappers, F.col("_host") == F.col("h"), "left").select(*names, "html", "has_main")
+    return (rows.join(wrappers, F.col("_host") == F.col("h"), "left").select(*names, "html", "template")
             .mapInArrow(extract, schema))
 
 

@@ -159,6 +159,27 @@ def test_pages_of_another_template_keep_their_text(spark):
     assert got == {n: f"story {n}" for n in range(9)} | {9: "an old story"}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='post no-sidebar'><article><p>A story</p></article><div class='sidebar'>More</div></body>",
+    "<body><div class='content with-sidebar'><article><p>A story</p></article></div></body>",
+    "<body><div class='sidebar-layout'><article><p>A story</p></article></div><p>(c)</p></body>",
+    "<body><article class='post has-comments'><p>A story</p><div class='comments'>nice</div></article></body>",
+    "<body class='search'><main id='comments'><p>A story</p></main></body>",
+    "<body><div><p>A story</p></div><div id='comments'><article><p>nice</p></article></div></body>"])
+def test_words_on_what_holds_the_article_do_not_hide_it(page):
+    assert pages.main_text(page, []) == "A story"
+
+
+def test_text_on_every_page_of_a_host_is_its_template():
+    def page(n):
+        return f"<body><div class=x>Home</div><div><p>Story {n} {'abc' * n}</p><p>of day {n}</p></div><div>Legal</div></body>"
+
+    template = pages.template_text([page(n) for n in range(1, 6)])
+    assert pages.main_text(page(7), template) == f"Story 7 {'abc' * 7}\n\nof day 7"
+    assert pages.main_text("<body><div class=x>Home</div></body>", template) == "Home"
+    assert pages.template_text([page(1), page(1) + "<p>seen twice</p>"]) == []
+
+
 def test_quality_learns_from_labels_and_scores_every_text(spark):
     rows = [(i, " ".join(words(i, 40)) if i % 2 else "%%% " * 40) for i in range(200)] + [(999, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
