@@ -9,11 +9,13 @@ lowest dart of each coordinate makes the signature: two texts agree in a coordin
 with a probability equal to their weighted Jaccard similarity.
 
 Signatures are cut into bands; texts that share a band are compared. In every bucket
-all texts are compared with a few members, picked by a hash, not with each other: first
-with one, then with sixteen. A bucket of up to sixteen texts is done then; in larger ones,
-rounds with newly picked members go on while texts are in different groups, until a round
-finds no more links. Similarity is always computed from the whole texts; groups are the
-connected components of the links.
+all texts are first compared with a few members, picked by a hash: with one, then with
+sixteen. That joins most groups and is all for buckets of up to sixteen texts. Of larger
+ones that still hold different groups, those of up to ``WHOLE`` texts are compared whole,
+each text with each other. The texts of still larger ones are dealt anew by bands of more
+rows, which part texts below the threshold, with so many bands that similar texts still
+share one; at ``MOST_ROWS`` any bucket is compared whole. Similarity is always computed
+from the whole texts; groups are the connected components of the links.
 
 Defined results: words are compared in lower case without punctuation; equal texts
 always share a group; texts without words are in a group only with equal ones; a NULL
@@ -37,6 +39,9 @@ from scoreline.llm.shingles import FACTOR, INVERSE, WordHasher, mix, raw_texts,
 BANDS, ROWS = 14, 3  # two texts at similarity 0.8 share a band in all but 4 of 100,000 cases
 PICKS = 16  # members of a bucket with which its texts are compared in a later round
 PART = 256  # texts of a bucket that are compared in one place
+WHOLE = 256  # texts of a bucket up to which it is compared whole before it is dealt anew
+MOST_ROWS = 12  # rows of a band from which on buckets of any size are compared whole
+MISSED = 4e-5  # chance that two texts at the threshold share no band
 # Chances that a region of area 1 holds more than 0, 1, 2, ... darts, as bounds of a hash.
 MORE = [np.uint64((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2**64)
         for n in range(12)]
@@ -73,10 +78,11 @@ def signature(elements: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return lowest
 
 
-def bands(elements: np.ndarray) -> np.ndarray:
-    rows = signature(elements).reshape(BANDS, ROWS)
-    total = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for i in range(ROWS):
+def bands(elements: np.ndarray, count: int = BANDS, size: int = ROWS) -> np.ndarray:
+    """Hashes of ``count`` bands of ``size`` rows."""
+    rows = signature(elements, count * size).reshape(count, size)
+    total = np.arange(1, count + 1, dtype=np.uint64)
+    for i in range(size):
         total = mix(total * INVERSE + rows[:, i])
     return total.view(np.int64)
 
@@ -98,6 +104,17 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["node", "elements"])
 
 
+def _finer_bands(count: int, size: int):
+    """Bands from the stored elements, with darts of their own for each ``size``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [bands(mix(np.frombuffer(raw, np.uint32) * FACTOR + np.uint64(size)), count, size)
+                     for raw in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))],
+                                             names=["node", "component", "bands"])
+    return run
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two sorted sets of elements."""
     both = np.concatenate([a, b])
@@ -143,7 +160,25 @@ def _links(buckets: DataFrame, elements: DataFrame, threshold: float, number: in
                       F.lit(False).alias("member"), "component", "node"))
     members = buckets.select("bucket", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"),
                              F.lit(True).alias("member"), "component", "node")
-    return (picked.unionAll(members).join(elements, "node").drop("node")
+    return _compare_parts(picked.unionAll(members), elements, threshold)
+
+
+def _all_links(buckets: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between groups, of all texts of a bucket with each other: each of its
+    parts is compared with itself and with those after it."""
+    parts = F.ceil(F.col("texts") / PART).cast("int")
+    dealt = buckets.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("node"), parts).cast("int"))
+    picked = dealt.withColumn("other", F.explode(F.sequence("own", F.col("parts") - 1))).select(
+        "bucket", (F.col("own") * F.col("parts") + F.col("other")).alias("part"), F.lit(False).alias("member"),
+        "component", "node")
+    members = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), "own"))).select(
+        "bucket", (F.col("other") * F.col("parts") + F.col("own")).alias("part"), F.lit(True).alias("member"),
+        "component", "node")
+    return _compare_parts(picked.unionAll(members), elements, threshold)
+
+
+def _compare_parts(rows: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    return (rows.join(elements, "node").drop("node")
             .repartition("bucket", "part").sortWithinPartitions("bucket", "part", "member")
             .mapInArrow(_compared(threshold), "a binary, b binary").distinct())
 
@@ -155,7 +190,7 @@ def _regroup(rows: DataFrame, merged: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("now", "component")).drop("was", "now"))
 
 
-def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def text_groups(docs: DataFrame, threshold: float = 0.8, whole: int = WHOLE) -> DataFrame:
     """Groups of different texts: rows (node, component) of text keys, for texts that
     share a band with another."""
     texts = docs.select(text_key(F.col("text")).alias("node"), F.coalesce("text", F.lit("")).alias("text"))
@@ -166,17 +201,32 @@ def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     elements = stored(texts.join(involved, F.col("node") == F.col("n")).select("node", "text")
                       .dropDuplicates(["node"]).mapInArrow(_elements, "node binary, elements binary"))
     groups = elements.select("node", F.col("node").alias("component"))
-    number = 0
+    size = ROWS
     while True:
-        found = stored(_links(buckets, elements, threshold, number))
-        if not found.isEmpty():
-            merged = components(found)
-            groups = _regroup(groups, merged)
-            # All texts of a bucket of up to PICKS have been compared with each other.
-            buckets = _open(_regroup(buckets, merged), PICKS if number else 1)
-        elif number:
-            return groups
-        number += 1
+        last = size >= MOST_ROWS
+        for step in ("one", "some", "all"):
+            if step == "all":
+                small = buckets if last else buckets.where(F.col("texts") <= whole)
+                found = stored(_all_links(small, elements, threshold))
+                buckets = buckets.where(F.lit(not last) & (F.col("texts") > whole))
+            else:
+                found = stored(_links(buckets, elements, threshold, int(step == "some")))
+            # All texts of a bucket of up to PICKS have been compared with each other then.
+            compared = 1 if step == "one" else PICKS
+            if not found.isEmpty():
+                merged = components(found)
+                groups = _regroup(groups, merged)
+                buckets = _open(_regroup(buckets, merged), compared)
+            elif step == "some":
+                buckets = buckets.where(F.col("texts") > compared)
+            if buckets.isEmpty():
+                return groups
+        size += ROWS
+        count = math.ceil(math.log(MISSED) / math.log(1 - threshold ** size))
+        buckets = _open(buckets.select("node", "component").distinct().join(elements, "node")
+                        .select("node", "component", "elements")
+                        .mapInArrow(_finer_bands(count, size), "node binary, component binary, bands array<bigint>")
+                        .select("node", F.explode("bands").alias("bucket"), "component"))
 
 
 def _open(buckets: DataFrame, compared: int = 1) -> DataFrame:
