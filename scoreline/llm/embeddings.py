@@ -8,8 +8,9 @@ spanning forest, never as pairs, so thousands of copies cost no more than their
 comparison. Equal vectors are compared once.
 
 Defined results: vectors that are NULL, zero, or hold NULL or non-finite components link
-with nothing, nor do vectors of another length than most, or without a vec_id; rows
-that share a vec_id are one node of the link graph; an empty table gives no rows.
+with nothing, nor do vectors without a vec_id; vectors link only with those of their own
+length; rows that share a vec_id are one node of the link graph; an empty table gives no
+rows.
 """
 
 from __future__ import annotations
@@ -120,11 +121,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
                 .groupBy("_k1", "_k2").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"),
                                            F.first("vector").alias("vector")))
     distinct = stored(distinct)
-    sizes = distinct.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").head()
-    if sizes is None:
-        found = spark.createDataFrame([], ROWS)
-    else:
-        found = stored(_find(distinct.where(F.size("vector") == sizes["n"]), sizes["count"], threshold))
+    found = spark.createDataFrame([], ROWS)
+    for length in distinct.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect():
+        found = found.unionAll(stored(_find(distinct.where(F.size("vector") == length["n"]), length["count"], threshold)))
     groups = components(found.select("a", "b")).withColumnRenamed("node", "g")
     counts = found.groupBy(F.col("a").alias("c")).agg(F.sum("links").alias("links"))
     per_value = (distinct.join(counts, F.col("node") == F.col("c"), "left")

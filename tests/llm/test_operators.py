@@ -133,6 +133,7 @@ def test_embedding_links_against_brute_force(spark):
     vectors = np.concatenate([base, base[:20] + pick.normal(size=(20, 16)) * 0.05, base[:3]])
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
     rows += [(900, None), (901, [0.0] * 16), (902, [None] * 16), (903, [float("nan")] * 16)]
+    rows += [(910, [1.0, 0.0, 0.1]), (911, [1.0, 0.0, 0.0]), (912, [0.0, 1.0, 0.0]), (913, [1.0])]
     got = {r.vec_id: r for r in embeddings.link_vectors(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -140,6 +141,7 @@ def test_embedding_links_against_brute_force(spark):
     assert [got[i].n_links for i in range(len(vectors))] == list(near.sum(axis=1) - 1)
     assert [got[i].component_id for i in range(len(vectors))] == [int(np.flatnonzero(r)[0]) for r in near]
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903))
+    assert [(got[i].n_links, got[i].component_id) for i in range(910, 914)] == [(1, 910), (1, 910), (0, 912), (0, 913)]
 
 
 def test_chats_read_back_unchanged(spark):
