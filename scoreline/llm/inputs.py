@@ -20,6 +20,14 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select([df[c] for c in df.columns if c.lower() not in taken])
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def text_key(text: Column) -> Column:
     """A 16-byte key of a text's content; NULL counts as empty."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
