@@ -36,6 +36,21 @@ SPACE = "▁"  # stands for a blank in pieces
 KNOWN = 8_000_000  # characters of words kept per task, each word counted as 20 more
 
 
+class KnownWords(dict):
+    """Ids of words, made when first asked for; forgotten when there are too many."""
+
+    def __init__(self, ids):
+        self.ids, self.room = ids, KNOWN
+
+    def __missing__(self, word: str) -> bytes:
+        self.room -= len(word) + 20
+        if self.room < 0:
+            self.clear()
+            self.room = KNOWN
+        self[word] = found = self.ids(word)
+        return found
+
+
 class PieceEncoder:
     """Piece ids of normalised text by backtracking over longest matches."""
 
@@ -58,8 +73,7 @@ class PieceEncoder:
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.id)
         self.words = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.S)
         self.compatible: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
-        self.room = KNOWN
+        self.known = KnownWords(self.word_ids)
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by the definition: the best pair merges, the first of equals."""
@@ -120,13 +134,6 @@ class PieceEncoder:
         """Ids of a text with begin and end, as little-endian 32-bit integers."""
         # The model's own rules for blanks, compatibility forms and the blank in front.
         words = self.words.findall(self.library.normalize(text))
-        distinct = set(words)
-        for word in distinct.difference(self.known):
-            self.room -= len(word) + 20
-            if self.room < 0:
-                self.known = {w: self.known[w] for w in distinct if w in self.known}
-                self.room = KNOWN
-            self.known[word] = self.word_ids(word)
         ends = np.array([self.library.bos_id(), self.library.eos_id()], "<u4").tobytes()
         return b"".join([ends[:4], *map(self.known.__getitem__, words), ends[4:]])
 
