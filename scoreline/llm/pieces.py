@@ -33,7 +33,22 @@ from sentencepiece import SentencePieceProcessor
 from scoreline.llm.inputs import read, without
 
 SPACE = "▁"  # stands for a blank in pieces
-KNOWN = 8_000_000  # characters of words kept per task, each word counted as 20 more
+KNOWN = 24_000_000  # characters of words kept per task, each word counted as 20 more
+
+
+def words_of(pieces: list[str]) -> re.Pattern:
+    """A pattern that cuts texts where no piece reaches across: into runs of characters that
+    are neighbours in some piece or linked by such, with the blanks before them."""
+    if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces):
+        return re.compile(".+", re.S)
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        letters = set(piece) - {SPACE}
+        joined = letters.union(*(group[c] for c in letters if c in group))
+        if any(group.get(c) != joined for c in letters):
+            group.update(dict.fromkeys(joined, joined))
+    runs = sorted({"".join(sorted(g)) for g in group.values()}, key=len, reverse=True)
+    return re.compile("|".join([*(f"{SPACE}*[{re.escape(run)}]+" for run in runs), f"{SPACE}+", "."]), re.S)
 
 
 class KnownWords(dict):
@@ -69,9 +84,7 @@ class PieceEncoder:
             if len(piece) > 1 and self.merge(piece) == [piece]:  # some pieces are never reached
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        # Words begin where a blank follows another character, if no piece holds such a place.
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.id)
-        self.words = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.S)
+        self.words = words_of([piece for piece in self.id if len(piece) > 1])
         self.compatible: dict[tuple[str, str], bool] = {}
         self.known = KnownWords(self.word_ids)
 
