@@ -21,6 +21,16 @@ def element(body: Column, tag: str) -> Column:
     return F.when(body.rlike(rf"<{tag}>"), value)
 
 
+def filled_element(body: Column, tag: str) -> Column:
+    """Text of the first ``<tag>`` element, NULL when absent or empty."""
+    return F.nullif(element(body, tag), F.lit(""))
+
+
+def whole_number(text: Column, kind: str) -> Column:
+    """``text`` as a number of type ``kind``; NULL if it isn't a whole number."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(kind))
+
+
 def count_incidents(text: Column) -> Column:
     """Number of ``<incident>`` occurrences."""
     return F.size(F.regexp_extract_all(text, F.lit("<incident>"), 0))

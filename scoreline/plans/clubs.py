@@ -60,6 +60,40 @@ def season_champions(matches: DataFrame, team: DataFrame, league: DataFrame) ->
                       "points", "GD", "GF")
 
 
+def title_decided(matches: DataFrame, team: DataFrame) -> DataFrame:
+    """The day after which no other club could reach the champion's points any more, even
+    by winning all its remaining matches; the last match day if that never happened.
+
+    A rival's best possible total only falls, by what it drops, and the champion's points
+    only rise, so the gap is a running sum over the days on which one of the two plays.
+    """
+    c, season = F.col, ["league_id", "season"]
+    sides = club_sides(valid_matches(matches, team))
+    points = F.when(c("result") == "W", 3).when(c("result") == "D", 1).otherwise(0)
+    daily = sides.groupBy(*season, "team_api_id", "day").agg(
+        F.sum(points).alias("won"), F.sum(3 - points).alias("dropped"), F.count(F.lit(1)).alias("played"))
+    clubs = daily.groupBy(*season, "team_api_id").agg((3 * F.sum("played")).alias("possible"))
+    champions = club_table(sides, team).where("position = 1").select(*season, c("team_api_id").alias("champion"))
+    rivals = clubs.join(champions, season).where("team_api_id <> champion")
+
+    mine = rivals.withColumnRenamed("team_api_id", "rival").join(
+        daily.select(*season, c("team_api_id").alias("champion"), "day", c("won").alias("gain")), [*season, "champion"])
+    theirs = rivals.join(daily.select(*season, "team_api_id", "day", c("dropped").alias("gain")),
+                         [*season, "team_api_id"]).withColumnRenamed("team_api_id", "rival")
+    pair = Window.partitionBy(*season, "champion", "rival").orderBy("day")
+    gaps = mine.unionByName(theirs).withColumn("ahead", F.sum("gain").over(pair) > c("possible"))
+    settled = (gaps.groupBy(*season, "champion", "rival").agg(F.min(F.when(c("ahead"), c("day"))).alias("day"))
+               .groupBy(*season, "champion").agg(F.max("day").alias("settled"),
+                                                 F.count_if(c("day").isNull()).alias("open")))
+    days = daily.groupBy(*season).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    decided = (champions.join(days, season).join(settled, [*season, "champion"], "left")
+               .withColumn("decided_on", F.when(c("open").isNull(), c("first_day"))  # no rivals
+                           .when(c("open") > 0, c("last_day")).otherwise(c("settled"))))
+    left = daily.select(*season, c("team_api_id").alias("champion"), "day", "played")
+    return (decided.join(left, [*season, "champion"]).groupBy(*season, c("champion").alias("team_api_id"), "decided_on")
+            .agg(F.coalesce(F.sum(F.when(c("day") > c("decided_on"), c("played"))), F.lit(0)).alias("matches_left")))
+
+
 def head_to_head(matches: DataFrame, team: DataFrame) -> DataFrame:
     """All-time record of every pair of distinct clubs that met, regardless of venue."""
     c = F.col
@@ -183,6 +217,10 @@ def run_season_champions(spark: SparkSession, folder: str) -> DataFrame:
     return season_champions(*_mt(spark, folder), read_table(spark, folder, "league"))
 
 
+def run_title_decided(spark: SparkSession, folder: str) -> DataFrame:
+    return title_decided(*_mt(spark, folder))
+
+
 def run_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     return head_to_head(*_mt(spark, folder))
 

@@ -172,6 +172,39 @@ def level_durations(events: DataFrame) -> DataFrame:
         F.bool_or("is_current").alias("current"))
 
 
+def cancelled_users(events: DataFrame) -> DataFrame:
+    """Users with a cancelling event (auth exactly 'Cancelled'): when they first cancelled,
+    their plays before that, and the level they were last seen at before it."""
+    c = F.col
+    cancelled = events.where((c("auth") == "Cancelled") & c("userid").isNotNull()).groupBy(
+        c("userid").alias("user")).agg(F.min("ts").alias("cancelled_ts"))
+    before = c("ts") < c("cancelled_ts")
+    return (events.select("userid", "ts", "page", "level").join(cancelled, c("userid") == c("user"))
+            .groupBy("userid", "cancelled_ts").agg(
+                F.count_if(before & (c("page") == "NextSong")).alias("plays"),
+                F.max(F.when(before, F.struct("ts", "level")))["level"].alias("level"))
+            .select("userid", "cancelled_ts", "plays", "level"))
+
+
+def listening_time(events: DataFrame) -> DataFrame:
+    """Seconds listened per user and day: a play lasts its length, but not beyond the
+    user's next play. Plays of a user that start at once count as one, the longest.
+
+    The next play is looked up within the day; only the first plays of the days are
+    ordered per user, so the events of one user never come together in one task.
+    """
+    c = F.col
+    length = F.greatest(F.coalesce(F.nanvl("length", F.lit(0.0)), F.lit(0.0)), F.lit(0.0))
+    starts = (plays(events).where(c("userid").isNotNull()).groupBy("userid", "ts").agg(F.max(length).alias("length"))
+              .withColumn("day", F.to_date(epoch_ms_to_timestamp(c("ts")))))
+    days = starts.groupBy("userid", "day").agg(F.min("ts").alias("first")).withColumn(
+        "next_day", F.lead("first").over(Window.partitionBy("userid").orderBy("day"))).drop("first")
+    following = F.lead("ts").over(Window.partitionBy("userid", "day").orderBy("ts"))
+    until = F.coalesce("following", "next_day")
+    return (starts.withColumn("following", following).join(days, ["userid", "day"])
+            .groupBy("userid", "day").agg(F.sum(F.least("length", (until - c("ts")) / 1000)).alias("seconds")))
+
+
 def latest_user_rows(events: DataFrame) -> DataFrame:
     """One row per user from the play with the largest ts (ties: largest
     iteminsession, then 'paid', then the smallest first name)."""
@@ -325,3 +358,11 @@ def run_approx_session_length_quantiles(spark: SparkSession, folder: str) -> Dat
 
 def run_approx_top_songs(spark: SparkSession, folder: str) -> DataFrame:
     return approx_top_songs(_raw(spark, folder))
+
+
+def run_cancelled_users(spark: SparkSession, folder: str) -> DataFrame:
+    return cancelled_users(_raw(spark, folder))
+
+
+def run_listening_time(spark: SparkSession, folder: str) -> DataFrame:
+    return listening_time(_raw(spark, folder))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.functions.scoring import result_code
+from scoreline.operators.sides import explode_sides
 from scoreline.schemas import BOOKMAKERS
 from scoreline.sources.tables import read_table
 
@@ -43,6 +44,38 @@ def odds_implied_probability(matches: DataFrame) -> DataFrame:
                     ((1 / F.col("a")) / total).alias("p_away"))
 
 
+def outcome_probabilities(matches: DataFrame) -> DataFrame:
+    """``matches`` with ``p_home``, ``p_draw`` and ``p_away``: means over the bookmakers that
+    price all three outcomes above zero, NULL without any."""
+    def probabilities(b: str) -> Column:
+        odds = [F.col(b + outcome).cast("double") for outcome in "HDA"]
+        share = [1 / o for o in odds]
+        total = share[0] + share[1] + share[2]
+        return F.when((odds[0] > 0) & (odds[1] > 0) & (odds[2] > 0), F.array(*(s / total for s in share)))
+
+    priced = matches.withColumn("_prices", F.array_compact(F.array(*map(probabilities, BOOKMAKERS))))
+    means = [F.when(F.size("_prices") > 0, F.aggregate("_prices", F.lit(0.0), lambda total, p: total + p[n])
+                    / F.size("_prices")) for n in range(3)]
+    return priced.withColumns(dict(zip(("p_home", "p_draw", "p_away"), means))).drop("_prices")
+
+
+def points_vs_expected(matches: DataFrame) -> DataFrame:
+    """Per club and league-season: points won, and the points that the odds promised."""
+    c = F.col
+    scored = matches.where(c("home_team_goal").isNotNull() & c("away_team_goal").isNotNull())
+    priced = outcome_probabilities(scored).where(c("p_home").isNotNull())
+
+    def side(own: str, other: str) -> dict[str, Column]:
+        mine, theirs = c(f"{own}_team_goal"), c(f"{other}_team_goal")
+        return {"team_api_id": c(f"{own}_team_api_id"),
+                "won": F.when(mine > theirs, 3).when(mine == theirs, 1).otherwise(0),
+                "expected": 3 * c(f"p_{own}") + c("p_draw")}
+
+    sides = explode_sides(priced, ["league_id", "season"], side("home", "away"), side("away", "home"))
+    return sides.groupBy("league_id", "season", "team_api_id").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("won").alias("points"), F.sum("expected").alias("expected_points"))
+
+
 def bookmaker_margin(matches: DataFrame) -> DataFrame:
     """Per bookmaker and season: priced matches and mean, min and max margin."""
     o = odds_long(matches, ["season"]).withColumn("m", _margin())
@@ -131,3 +164,7 @@ def run_bookmaker_consensus(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_upset_matches(spark: SparkSession, folder: str) -> DataFrame:
     return upset_matches(read_table(spark, folder, "match"))
+
+
+def run_points_vs_expected(spark: SparkSession, folder: str) -> DataFrame:
+    return points_vs_expected(read_table(spark, folder, "match"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -38,6 +39,6 @@ def assert_same(df, sql: str, folder: str) -> None:
     got = normalized(tuple(r) for r in df.collect())
     want = normalized(duckdb_rows(sql, folder))
     assert len(got) == len(want), (len(got), len(want))
-    missing = [r for r in want if r not in got][:5]
-    extra = [r for r in got if r not in want][:5]
+    missing = list((Counter(want) - Counter(got)).elements())[:5]
+    extra = list((Counter(got) - Counter(want)).elements())[:5]
     assert got == want, f"missing {missing} extra {extra}"

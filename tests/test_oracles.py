@@ -6,11 +6,11 @@ import pytest
 
 from paths import data_dir
 from oracle import assert_same
-from scoreline.plans import (clubs, listening, odds, players, plays, quality, scoring, standings,
-                             steps)
+from scoreline.plans import (clubs, incidents, listening, odds, players, plays, quality, scoring, songs,
+                             standings, steps)
 
 SQL_DIR = os.path.join(os.path.dirname(standings.__file__), "sql")
-MODULES = [clubs, listening, odds, players, plays, quality, scoring, standings, steps]
+MODULES = [clubs, incidents, listening, odds, players, plays, quality, scoring, songs, standings, steps]
 # Estimates are checked against their exact SQL with a tolerance elsewhere.
 APPROXIMATE = {"approx_distinct_players_per_league"}
 
