@@ -163,6 +163,18 @@ def write_partitioned(store: TableStore, name: str, df: DataFrame,
     return store.read(name)
 
 
+def standings_of_all_seasons(matches: DataFrame, league: DataFrame, team: DataFrame) -> DataFrame:
+    valid = valid_matches(matches, team).drop("day")
+    return points_table(valid, league, team, None, keep_league_id=True)
+
+
+def publish_standings(store: TableStore, matches: DataFrame, league: DataFrame, team: DataFrame) -> DataFrame:
+    """Exchange the standings of all seasons at once: readers of ``standings`` see the old
+    table or the new one, whatever happens while the new one is computed."""
+    store.publish("standings", standings_of_all_seasons(matches, league, team), ("season",))
+    return store.read("standings")
+
+
 def write_bucketed(store: TableStore, name: str, df: DataFrame, column: str,
                    buckets: int) -> DataFrame:
     """Store ``df`` bucketed and sorted by ``column``: joins and windows on it read
@@ -237,9 +249,7 @@ def run_users_dim_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Standings of all seasons over valid matches, stored partitioned by season."""
-    matches, league, team = _soccer(spark, folder)
-    valid = valid_matches(matches, team).drop("day")
-    table = points_table(valid, league, team, None, keep_league_id=True)
+    table = standings_of_all_seasons(*_soccer(spark, folder))
     store = new_store(spark, "standings")
     stored = write_partitioned(store, "standings_by_season", table, ("season",))
     return stored.select(*POINTS_BY_LEAGUE.names)

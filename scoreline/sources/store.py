@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoreline.schemas import TableSpec
 
@@ -74,12 +77,7 @@ class TableStore:
         name = name or spec.name
         if self.exists(name):
             return
-        cols = ", ".join(f"`{n}` {t.simpleString()}" for n, t in spec.columns)
-        parts = ""
-        if spec.partition_by:
-            parts = " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in spec.partition_by) + ")"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) "
-                       f"USING parquet{parts} LOCATION '{self._new_location(name)}'")
+        self._create(name, spec.schema, spec.partition_by, self._new_location(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -133,25 +131,45 @@ class TableStore:
                 self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.qualified(name)}")
             return
         writer.save(location)
-        if partition_by and self.exists(name) and self._same_layout(name, df, partition_by):
-            # Partitions have places of their own, so they are exchanged within the table;
-            # the rows are complete at the new location before the old ones go.
-            written = self.spark.read.schema(df.schema).parquet(location)
-            self._insert(name, written, "static")
-        elif self.exists(name) and self._same_layout(name, df, partition_by):
+        if self.exists(name) and self._same_layout(name, df, partition_by):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            parts = ""
-            if partition_by:
-                parts = " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in partition_by) + ")"
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                             for f in df.schema.fields)
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({cols}) USING parquet"
+            self._create(name, df.schema, partition_by, location)
+
+    def _create(self, name: str, schema: StructType, partition_by, location: str) -> None:
+        """Register a table over ``location``. Its partitions are found by their folders, not
+        listed in the catalog, so that one change of its location exchanges them all."""
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
+        with self._setting("spark.sql.hive.manageFilesourcePartitions", "false"):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet"
                            f"{parts} LOCATION '{location}'")
-            if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+
+    @contextmanager
+    def _setting(self, key: str, value: str) -> Iterator[None]:
+        """A session setting that holds for some statements only."""
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            self.spark.conf.set(key, previous)
+
+    def publish(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        """Make ``df`` what the view ``name`` shows, columns and rows, in one switch.
+
+        Every call writes a table of its own, and only then is the view pointed at it. A
+        read begun before the switch goes on in the old table, which stays for the
+        caller to drop; a failed call changes nothing that readers see.
+        """
+        version = f"{_check_name(name)}_{uuid.uuid4().hex}"
+        self.replace(version, df, partition_by=partition_by)
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        # Replacing a view would drop it first; altering it is one change of the catalog.
+        change = "ALTER" if self.exists(name) else "CREATE"
+        self.spark.sql(f"{change} VIEW {self.qualified(name)} AS SELECT {columns} FROM {self.qualified(version)}")
 
     def _same_layout(self, name: str, df: DataFrame, partition_by) -> bool:
         current = self.read(name)
@@ -182,17 +200,8 @@ class TableStore:
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Overwrite only the partitions that ``df`` has rows for (columns matched
         by name)."""
-        self._insert(name, df, "dynamic")
-
-    def _insert(self, name: str, df: DataFrame, mode: str) -> None:
-        """Overwrite all partitions (mode static) or those with new rows (dynamic)."""
         df = df.select(*self.read(name).columns)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
         # insertInto takes the mode from the session, not from writer options.
-        self.spark.conf.set(key, mode)
-        try:
+        with self._setting("spark.sql.sources.partitionOverwriteMode", "dynamic"):
             df.write.insertInto(self.qualified(name), overwrite=True)
-        finally:
-            self.spark.conf.set(key, previous)
         self.spark.catalog.refreshTable(f"{self.database}.{name}")

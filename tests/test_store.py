@@ -104,6 +104,35 @@ def test_bucketed_replace_switches_in_place(spark):
     assert names == ["m"]
 
 
+def failing(df):
+    """``df`` with a row that fails when it is computed, after others were written."""
+    return df.where(F.when(F.col("v") == 3, F.raise_error(F.lit("made to fail"))).isNull())
+
+
+@pytest.mark.parametrize("put", ["replace", "publish"])
+def test_partitioned_rows_stay_readable_until_all_new_ones_are_there(spark, put):
+    store = new_store(spark, "switch")
+    old = spark.range(6).select((F.col("id") % 2).cast("string").alias("p"), F.col("id").alias("v"))
+    new = spark.range(10, 13).select(F.lit("2015/2016").alias("p"), F.col("id").alias("v"))
+    getattr(store, put)("t", old, partition_by=("p",))
+    begun = store.read("t")
+    with pytest.raises(Exception, match="made to fail"):
+        getattr(store, put)("t", failing(old), partition_by=("p",))
+    assert sorted(r.v for r in store.read("t").collect()) == [0, 1, 2, 3, 4, 5]
+    getattr(store, put)("t", new, partition_by=("p",))
+    assert sorted((r.p, r.v) for r in store.read("t").collect()) == [("2015/2016", v) for v in (10, 11, 12)]
+    assert sorted(r.v for r in begun.collect()) == [0, 1, 2, 3, 4, 5]  # a read begun before the switch
+    plan = plan_text(store.read("t").where(F.col("p") == "2015/2016"))
+    assert "PartitionFilters: [isnotnull(p" in plan
+
+
+def test_published_rows_may_have_new_columns(spark):
+    store = new_store(spark, "columns")
+    store.publish("t", spark.range(3))
+    store.publish("t", spark.range(2).select(F.lit("x").alias("name"), "id"))
+    assert [tuple(r) for r in store.read("t").orderBy("id").collect()] == [("x", 0), ("x", 1)]
+
+
 @pytest.mark.parametrize("columns", [("v", "p"), ("p", "v")])
 def test_second_replace_of_a_partitioned_table_serves_the_new_rows(spark, columns):
     store = loads.new_store(spark, "again")
