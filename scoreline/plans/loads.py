@@ -48,8 +48,9 @@ def load_csv(store: TableStore, path: str, spec: TableSpec, name: str | None = N
     return store.read(name or spec.name)
 
 
-def stage_all(store: TableStore, paths: dict[str, str]) -> DataFrame:
-    """Load each soccer CSV into its table independently, then report row counts.
+def stage_all(store: TableStore, paths: dict[str, str], multiline: bool = True) -> DataFrame:
+    """Load each soccer CSV into its table independently, then report row counts. Without
+    line breaks inside fields, ``multiline=False`` lets large files be read in parts.
 
     A file that fails keeps its table's previous rows; the others still load, and
     the job raises afterwards naming every failed table.
@@ -57,7 +58,7 @@ def stage_all(store: TableStore, paths: dict[str, str]) -> DataFrame:
     failures = []
     for name, spec in SOCCER_TABLES.items():
         try:
-            load_csv(store, paths[name], spec)
+            load_csv(store, paths[name], spec, multiline=multiline)
         except Exception as exc:  # collected and re-raised once all files are tried
             failures.append(f"{name}: {str(exc).splitlines()[0][:200]}")
     if failures:
@@ -79,10 +80,10 @@ def replace_points(store: TableStore, matches: DataFrame, league: DataFrame, tea
 
 
 def full_refresh(store: TableStore, paths: dict[str, str],
-                 season_prefix: str | None = "2015") -> DataFrame:
+                 season_prefix: str | None = "2015", multiline: bool = True) -> DataFrame:
     """CSV files to a checked ``points`` table in one job."""
     create_tables(store, [*SOCCER_TABLES.values(), POINTS])
-    stage_all(store, paths)
+    stage_all(store, paths, multiline)
     points = replace_points(store, store.read("match"), store.read("league"),
                             store.read("team"), season_prefix)
     gate = ["country", "league", "match", "team", "team_attributes", "player",

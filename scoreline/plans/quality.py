@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline.operators.dependencies import column_dependencies
 from scoreline.plans.matches import lineup_rows, validation
 from scoreline.plans.plays import artists_dim, songplays_fact, songs_dim, users_dim
 from scoreline.schemas import ARTISTS, PLAYER_ATTRIBUTES, SOCCER_TABLES, SONGPLAYS, SONGS, USERS
@@ -236,3 +237,8 @@ def run_league_season_completeness(spark: SparkSession, folder: str) -> DataFram
 
 def run_match_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validation(read_table(spark, folder, "match"), read_table(spark, folder, "team"))
+
+
+def run_column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and dependent columns of the song catalogue."""
+    return column_dependencies(read_table(spark, folder, "staging_songs"))

@@ -8,7 +8,7 @@ with too many or too few fields, fails the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +34,33 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str], header:
             .csv(path))
 
 
+def has_blank_line(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV holds a blank line outside quotes, which Spark's CSV reader would skip.
+
+    Only blank lines and those that open or close a quoted line break are looked at in
+    their order; all others are passed over where they are read.
+    """
+    c = F.col
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("line"), (quotes % 2).alias("odd"),
+        blank_as_null(c("value")).isNull().alias("blank")).where("blank OR odd = 1")
+    before = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2 == 1
+    return not lines.withColumn("inside", inside).where("blank AND NOT inside").isEmpty()
+
+
 def stage_csv(spark: SparkSession, path: str, spec: TableSpec, header: bool = True,
               delimiter: str = ",", multiline: bool = True) -> DataFrame:
     """Typed, cleaned rows of a CSV file for the table ``spec``.
 
-    The checks run when the result is computed (for example while it is written),
-    so a failing file never reaches the target table.
+    Blank lines fail at once, as lines with too few fields; the other checks run when the
+    result is computed (for example while it is written), so a failing file never
+    reaches the target table.
     """
+    if has_blank_line(spark, path):
+        raise ValueError(f"{spec.name}: a blank line in {path}")
     raw = read_csv_strings(spark, path, spec.names, header, delimiter, multiline)
     raw = fail_if(raw, F.col(CORRUPT).isNotNull(),
                   F.concat(F.lit(f"{spec.name}: malformed line: "),

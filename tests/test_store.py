@@ -25,7 +25,8 @@ def test_failed_load_keeps_previous_rows(spark, scratch_dir):
     good = _write(scratch_dir, "good.csv", "x,y,z,a,b\n1,10,,Alder,ALD\n2,20,5,Birch,BIR\n")
     assert load_csv(store, good, TEAM).count() == 2
     for bad in ["x,y,z,a,b\nzz,10,1,Cedar,CED\n", "x,y,z,a,b\n1,10,1,Cedar\n",
-                "x,y,z,a,b\n1,10,1,Cedar,CED,extra\n"]:
+                "x,y,z,a,b\n1,10,1,Cedar,CED,extra\n", "x,y,z,a,b\n\n1,10,1,Cedar,CED\n",
+                'x,y,z,a,b\n1,10,1,"Ce\n\ndar",CED\n \t\n2,10,1,"Dog""wood",DOG\n']:
         path = _write(scratch_dir, f"bad{len(bad)}.csv", bad)
         with pytest.raises(Exception):
             load_csv(store, path, TEAM)
@@ -33,6 +34,12 @@ def test_failed_load_keeps_previous_rows(spark, scratch_dir):
         assert rows == ["Alder", "Birch"]
 
 
+def test_blank_lines_inside_quotes_are_text(spark, scratch_dir):
+    path = _write(scratch_dir, "lines.csv", 'x,y,z,a,b\n1,10,1,"Ce\n\ndar ""x""\n\n",CED\n2,10,1,Elm,ELM')
+    got = load_csv(new_store(spark, "lines"), path, TEAM)
+    assert sorted(r["team_long_name"] for r in got.collect()) == ['Ce\n\ndar "x"\n\n', "Elm"]
+
+
 def test_replace_then_append_then_replace(spark):
     store = new_store(spark, "dims")
     dim = spark.createDataFrame([(1, "A", "B", "F", "free"), (1, "A", "B", "F", "paid")],
