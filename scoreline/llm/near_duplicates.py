@@ -10,12 +10,12 @@ with a probability equal to their weighted Jaccard similarity.
 
 Signatures are cut into bands; texts that share a band are compared. In every bucket
 all texts are first compared with a few members, picked by a hash: with one, then with
-sixteen. That joins most groups and is all for buckets of up to sixteen texts. Of larger
-ones that still hold different groups, those of up to ``WHOLE`` texts are compared whole,
-each text with each other. The texts of still larger ones are dealt anew by bands of more
-rows, which part texts below the threshold, with so many bands that similar texts still
-share one; at ``MOST_ROWS`` any bucket is compared whole. Similarity is always computed
-from the whole texts; groups are the connected components of the links.
+sixteen. That joins most groups and is all for buckets of up to sixteen texts. Larger ones
+that still hold different groups stem from passages that many texts share. Their texts are
+matched by what else they hold: two texts at the threshold share so many shingles that
+one of them is among the rarest few of both. So only texts that share a rare shingle are
+compared, and no similar pair of them is missed. Similarity is always computed from the
+whole texts; groups are the connected components of the links.
 
 Defined results: words are compared in lower case without punctuation; equal texts
 always share a group; texts without words are in a group only with equal ones; a NULL
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.llm.components import components
@@ -39,9 +39,6 @@ from scoreline.llm.shingles import FACTOR, INVERSE, WordHasher, mix, raw_texts,
 BANDS, ROWS = 14, 3  # two texts at similarity 0.8 share a band in all but 4 of 100,000 cases
 PICKS = 16  # members of a bucket with which its texts are compared in a later round
 PART = 256  # texts of a bucket that are compared in one place
-WHOLE = 256  # texts of a bucket up to which it is compared whole before it is dealt anew
-MOST_ROWS = 12  # rows of a band from which on buckets of any size are compared whole
-MISSED = 4e-5  # chance that two texts at the threshold share no band
 # Chances that a region of area 1 holds more than 0, 1, 2, ... darts, as bounds of a hash.
 MORE = [np.uint64((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2**64)
         for n in range(12)]
@@ -104,15 +101,11 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["node", "elements"])
 
 
-def _finer_bands(count: int, size: int):
-    """Bands from the stored elements, with darts of their own for each ``size``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [bands(mix(np.frombuffer(raw, np.uint32) * FACTOR + np.uint64(size)), count, size)
-                     for raw in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))],
-                                             names=["node", "component", "bands"])
-    return run
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.frombuffer(raw, np.int32) for raw in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
+                                         names=["node", "elements"])
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -163,18 +156,21 @@ def _links(buckets: DataFrame, elements: DataFrame, threshold: float, number: in
     return _compare_parts(picked.unionAll(members), elements, threshold)
 
 
-def _all_links(buckets: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between groups, of all texts of a bucket with each other: each of its
-    parts is compared with itself and with those after it."""
-    parts = F.ceil(F.col("texts") / PART).cast("int")
-    dealt = buckets.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("node"), parts).cast("int"))
-    picked = dealt.withColumn("other", F.explode(F.sequence("own", F.col("parts") - 1))).select(
-        "bucket", (F.col("own") * F.col("parts") + F.col("other")).alias("part"), F.lit(False).alias("member"),
-        "component", "node")
-    members = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), "own"))).select(
-        "bucket", (F.col("other") * F.col("parts") + F.col("own")).alias("part"), F.lit(True).alias("member"),
-        "component", "node")
-    return _compare_parts(picked.unionAll(members), elements, threshold)
+def _rare_links(rare: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between groups, of the texts that share a rare element: those for which
+    it is among the ``rarest`` are compared with all, both in parts of bounded size."""
+    c = F.col
+    counts = rare.groupBy(c("bucket").alias("b")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.count("*") / PART).cast("int").alias("parts"),
+        F.ceil(F.count_if("rarest") / PART).cast("int").alias("picks")).where("low <> high AND picks > 0")
+    dealt = rare.join(counts, c("bucket") == c("b")).select("*", *(
+        F.pmod(F.xxhash64("node"), n).cast("int").alias(name) for name, n in (("part_in", "parts"), ("pick_in", "picks"))))
+    picked = dealt.where("rarest").withColumn("part_in", F.explode(F.sequence(F.lit(0), c("parts") - 1)))
+    members = dealt.withColumn("pick_in", F.explode(F.sequence(F.lit(0), c("picks") - 1)))
+    rows = [df.select("bucket", (c("pick_in") * c("parts") + c("part_in")).alias("part"), F.lit(member).alias("member"),
+                      "component", "node") for df, member in ((picked, False), (members, True))]
+    return _compare_parts(rows[0].unionAll(rows[1]), elements, threshold)
 
 
 def _compare_parts(rows: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
@@ -190,7 +186,29 @@ def _regroup(rows: DataFrame, merged: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("now", "component")).drop("was", "now"))
 
 
-def text_groups(docs: DataFrame, threshold: float = 0.8, whole: int = WHOLE) -> DataFrame:
+def _rare_elements(elements: DataFrame, threshold: float) -> DataFrame:
+    """Rows (node, bucket, rarest) of each text's rarest elements: as many as are sure to hold
+    one that it shares with a text at the threshold. Of the longer text in such a pair that
+    takes more elements than of the shorter one, whose are marked ``rarest``. Elements of
+    a single text are counted, but not returned."""
+    size, c = F.size("elements"), F.col
+    each = elements.mapInArrow(_unpacked, "node binary, elements array<int>").select(
+        "node", size.alias("size"), F.explode("elements").alias("element"))
+    shared = each.groupBy(c("element").alias("e")).agg(F.count("*").alias("uses")).where("uses > 1")
+    rarest = each.join(shared, c("element") == c("e")).groupBy("node", "size").agg(
+        F.array_sort(F.collect_list(F.struct("uses", "element"))).alias("shared"))
+
+    def first(share: float) -> Column:
+        """How many of the shared elements are left if ``share`` of all must be common."""
+        return F.size("shared") - F.ceil(c("size") * share - 1e-9).cast("int") + 1
+
+    return (rarest.where(first(threshold) > 0)
+            .select("node", first(2 * threshold / (1 + threshold)).alias("few"),
+                    F.posexplode(F.slice("shared", 1, first(threshold))).alias("place", "rare"))
+            .select("node", c("rare.element").cast("long").alias("bucket"), (c("place") < c("few")).alias("rarest")))
+
+
+def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Groups of different texts: rows (node, component) of text keys, for texts that
     share a band with another."""
     texts = docs.select(text_key(F.col("text")).alias("node"), F.coalesce("text", F.lit("")).alias("text"))
@@ -201,32 +219,19 @@ def text_groups(docs: DataFrame, threshold: float = 0.8, whole: int = WHOLE) ->
     elements = stored(texts.join(involved, F.col("node") == F.col("n")).select("node", "text")
                       .dropDuplicates(["node"]).mapInArrow(_elements, "node binary, elements binary"))
     groups = elements.select("node", F.col("node").alias("component"))
-    size = ROWS
-    while True:
-        last = size >= MOST_ROWS
-        for step in ("one", "some", "all"):
-            if step == "all":
-                small = buckets if last else buckets.where(F.col("texts") <= whole)
-                found = stored(_all_links(small, elements, threshold))
-                buckets = buckets.where(F.lit(not last) & (F.col("texts") > whole))
-            else:
-                found = stored(_links(buckets, elements, threshold, int(step == "some")))
-            # All texts of a bucket of up to PICKS have been compared with each other then.
-            compared = 1 if step == "one" else PICKS
-            if not found.isEmpty():
-                merged = components(found)
-                groups = _regroup(groups, merged)
-                buckets = _open(_regroup(buckets, merged), compared)
-            elif step == "some":
-                buckets = buckets.where(F.col("texts") > compared)
-            if buckets.isEmpty():
-                return groups
-        size += ROWS
-        count = math.ceil(math.log(MISSED) / math.log(1 - threshold ** size))
-        buckets = _open(buckets.select("node", "component").distinct().join(elements, "node")
-                        .select("node", "component", "elements")
-                        .mapInArrow(_finer_bands(count, size), "node binary, component binary, bands array<bigint>")
-                        .select("node", F.explode("bands").alias("bucket"), "component"))
+
+    for number, compared in enumerate((1, PICKS)):
+        found = stored(_links(buckets, elements, threshold, number))
+        if not found.isEmpty():
+            merged = components(found)
+            groups, buckets = _regroup(groups, merged), _regroup(buckets, merged)
+        buckets = _open(buckets, compared)
+        if buckets.isEmpty():
+            return groups
+    left = buckets.select("node", "component").distinct()
+    rare = _rare_elements(elements.join(left.select("node"), "node", "left_semi"), threshold)
+    found = stored(_rare_links(stored(rare.join(left, "node")), elements, threshold))
+    return groups if found.isEmpty() else _regroup(groups, components(found))
 
 
 def _open(buckets: DataFrame, compared: int = 1) -> DataFrame:

@@ -47,7 +47,7 @@ def test_near_duplicates_in_a_family_of_texts_with_shared_boilerplate(spark):
     want, owner = {}, {}
     for i, text in enumerate(texts):  # own words start alike in near duplicates only
         want[i] = owner.setdefault(tuple(text.split()[170:180]), i)
-    groups = near_duplicates.text_groups(family, whole=40)
+    groups = near_duplicates.text_groups(family)
     keys = {hashlib.md5(t.encode()).digest(): i for i, t in enumerate(texts)}
     found = {}
     for r in groups.collect():
