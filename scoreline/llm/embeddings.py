@@ -49,10 +49,17 @@ def spherical_kmeans(sample: np.ndarray, cells: int, passes: int = 8, seed: int
     return centres
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
+def _numbers(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    """The vectors, each scaled by a power of two, which changes no cosine but keeps
+    squares of tiny and huge components within a double's range."""
+    vectors = _numbers(column)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _assign(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = shared.value
@@ -89,7 +96,7 @@ def _compare(threshold: float):
         ids, copies = (rows[n].to_numpy() for n in ("node", "copies"))
         order = np.argsort(ids, kind="stable")  # so that the smallest index has the smallest id
         ids, copies = ids[order], copies[order]
-        vectors, cells = _matrix(rows["vector"])[order], _matrix(rows["cells"])[order]
+        vectors, cells = _matrix(rows["vector"])[order], _numbers(rows["cells"])[order]
         in_home, in_probe = (rows[n].to_numpy(zero_copy_only=False)[order] for n in ("home", "probe"))
         cell, norms = rows["cell"][0].as_py(), np.linalg.norm(vectors, axis=1)
         left, right = np.flatnonzero(in_home), np.flatnonzero(in_probe)
@@ -142,9 +149,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 def _find(vectors: DataFrame, count: int, threshold: float) -> DataFrame:
     """Links per vector and a spanning forest of them, from all blocks of all cells."""
     spark = vectors.sparkSession
-    sample = vectors.select("vector").orderBy(F.xxhash64("node")).limit(SAMPLE).toPandas()["vector"]
+    sample = _matrix(vectors.select("vector").orderBy(F.xxhash64("node")).limit(SAMPLE).toArrow()["vector"].combine_chunks())
     cells = max(1, min(round((8 * count) ** 0.5), len(sample) // 8))
-    centres = spherical_kmeans(np.stack(sample.to_numpy()), cells)
+    centres = spherical_kmeans(sample, cells)
     assigned = stored(vectors.select("node", "copies", "vector").mapInArrow(
         _assign(spark.sparkContext.broadcast(centres)),
         "node bigint, copies bigint, vector array<double>, cells array<int>"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,22 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select([df[c] for c in df.columns if c.lower() not in taken])
 
 
+def carrying(df: DataFrame, needed: tuple[str, ...], added: tuple[str, ...],
+             operate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``operate`` on the columns ``needed``, with all others carried along in one struct,
+    where their names can't meet those of helper columns. Columns called like one of
+    ``added`` give way to it."""
+    df = without(df, *added)
+    others = [c for c in df.columns if c not in needed]
+    if not others:
+        return operate(df)
+    result = operate(df.select(*needed, F.struct(*(df[c] for c in others)).alias("_others")))
+    new = [c for c in result.columns if c not in (*needed, "_others")]
+    kept = [c for c in df.columns if c in others or c in result.columns]
+    return result.select(*(result["_others"][c].alias(c) if c in others else result[c] for c in kept),
+                         *(result[c] for c in new))
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm.inputs import read, stored, without
+from scoreline.llm.inputs import carrying, read, stored
 
 PASSAGES = "key binary, doc_id {id}, start int, stop int, content binary"
 RUNS = "key binary, start int, stop int, source binary, source_start int"
@@ -110,7 +110,10 @@ def cut(text: str, spans: list[dict]) -> tuple[str, int]:
 def remove_repeated_lines(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
     """``docs`` with repeated passages of lines cut from the text, and the number of
     lines before (``n_lines``) and removed (``n_removed``)."""
-    docs = without(docs, "n_lines", "n_removed")
+    return carrying(docs, ("doc_id", "text"), ("n_lines", "n_removed"), lambda df: _without_repeats(df, mean_lines))
+
+
+def _without_repeats(docs: DataFrame, mean_lines: int) -> DataFrame:
     names = docs.columns
     key = F.unhex(F.md5(F.concat_ws("|", F.col("doc_id").cast("string"), "text"))).alias("_key")
     id_type = docs.schema["doc_id"].dataType

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scoreline.llm.inputs import read, without
+from scoreline.llm.inputs import carrying, read
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 4096  # ranges of the shuffle key in which a source's running sums are taken
+NEEDED = ("doc_id", "source", "text")
 ADDED = ("size", "source_size", "target", "copies", "virtual_finish")
 
 
@@ -65,7 +66,12 @@ def schedule(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     spent, so each source ends within half a document of its target. The order within
     a source depends on ``seed`` and the row alone, so reruns agree.
     """
-    sized = (without(docs, *ADDED)
+    return carrying(docs, NEEDED, ADDED, lambda df: _schedule(df, weights, max_repeats, seed).drop("_lap"))
+
+
+def _schedule(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: int) -> DataFrame:
+    """The columns of :func:`schedule` and the time between two copies (``_lap``)."""
+    sized = (docs
              .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
              .withColumn("_shuffle", F.xxhash64(F.lit(seed), "doc_id", "size"))
              .withColumn("_bucket", F.shiftrightunsigned("_shuffle", 52)))
@@ -94,11 +100,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
         seed: int = 1) -> DataFrame:
     """The mixed corpus in reading order: the columns of ``docs``, one row per copy
     taken, its number (``copy``, from 0) and its ``virtual_finish``."""
-    plan = schedule(without(docs, "copy"), weights, max_repeats, seed).where("copies > 0")
-    return (plan.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return carrying(docs, NEEDED, ("copy", "virtual_finish"), lambda df: _copies(
+        _schedule(df, weights, max_repeats, seed))).orderBy("virtual_finish", "doc_id", "copy")
+
+
+def _copies(plan: DataFrame) -> DataFrame:
+    return (plan.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
             .withColumn("virtual_finish", F.col("virtual_finish") + F.col("copy") * F.col("_lap"))
-            .drop("size", "source_size", "target", "copies", "_lap")
-            .orderBy("virtual_finish", "doc_id", "copy"))
+            .drop("size", "source_size", "target", "copies", "_lap"))
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ longer of two: what fills these parts, or what is neither frame nor the template
 
 Defined results: NULL or empty html has an empty text; pages without a host share a
 wrapper; sampled pages that are mostly alike are copies and tell nothing about their
-template; a page with only the template's text outside the frame keeps it.
+template; a page with only the template's text outside the frame keeps it; a header inside
+an article is left out like any other.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm.inputs import read, stored, without
+from scoreline.llm.inputs import carrying, read, stored, without
 
 SAMPLES = 8  # pages per host from which its wrapper is inferred
 RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|select|iframe)\b"
@@ -49,6 +50,8 @@ FRAME_WORD = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|spon
                         r"notices?|popup|modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?|"
                         r"header|footer|sidebar|related|share|social|comments?|disqus|replies|respond|"
                         r"login|search)(?:$|[\s_-])", re.I)
+# Words that mark a single block, such as a paragraph, as an advert.
+ADVERT = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo)(?:$|[\s_-])", re.I)
 # Words that say what a part of the page stands beside, or lacks.
 BESIDE = re.compile(r"(?:^|(?<=[\s_-]))(?:no|with|without|has)[_-]\S*")
 MAIN = ("article", "main")
@@ -57,6 +60,7 @@ MAIN = ("article", "main")
 def slots(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """The container chain and the text of every block of a page, in order."""
     place: list[str] = []
+    advert: tuple[str, ...] = ()  # the current block, if it is an advert
     text: list[str] = []
     at = 0
     page = RAW.sub("", page)
@@ -65,7 +69,7 @@ def slots(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            yield tuple(place), line
+            yield (*place, *advert), line
 
     for tag in TAG.finditer(page):
         text.append(page[at:tag.start()])
@@ -75,9 +79,14 @@ def slots(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             text.append(" ")
         elif name in BLOCKS:
             yield from block()
-            if name in CONTAINERS and not tag[1]:
+            advert = ()
+            if not tag[1]:
                 marks = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(tag[3]))))
-                place.append(f"{name} {marks}".strip().lower())
+                part = f"{name} {marks}".strip().lower()
+                if name in CONTAINERS:
+                    place.append(part)
+                elif ADVERT.search(marks):
+                    advert = (part,)
             elif name in CONTAINERS:
                 for depth in range(len(place) - 1, -1, -1):
                     if place[depth].partition(" ")[0] == name:
@@ -196,7 +205,11 @@ def main_text(page: str, template: list[bytes]) -> str:
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the main text of its html instead of the html, and its length."""
-    kept = without(pages, "html", "text", "n_chars")
+    return carrying(pages, ("url", "html"), ("text", "n_chars"), _extract_text)
+
+
+def _extract_text(pages: DataFrame) -> DataFrame:
+    kept = without(pages, "html")
     names = kept.columns
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     order = F.xxhash64("url", "html")
