@@ -20,8 +20,7 @@ def match_outcome(home: Column, away: Column, home_goal: Column, away_goal: Colu
     The winner is a name, so when both clubs carry the same one, both sides win.
     NULL without a score, and for a target that did not play.
     """
-    winner = F.element_at(F.array(away, F.lit(None).cast("string"), home),
-                          (F.signum(home_goal - away_goal) + 2).cast("int"))
+    winner = F.when(home_goal > away_goal, home).when(away_goal > home_goal, away)
     result = F.when(winner.isNull(), F.lit("D")).when(winner == target, F.lit("W")).otherwise(F.lit("L"))
     return F.when(home_goal.isNotNull() & away_goal.isNotNull() & target.isin(home, away), result)
 

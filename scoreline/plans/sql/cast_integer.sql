@@ -1,53 +1,2 @@
 -- Table position as a whole number (DuckDB dialect).
-WITH pts AS (
-WITH m AS (
-  SELECT m.id, m.league_id, m.season, m.stage, m.date, m.home_team_goal AS hg,
-         m.away_team_goal AS ag,
-         (SELECT min(l.name) FROM league l WHERE l.id = m.league_id) AS league_name,
-         (SELECT min(t.team_long_name) FROM team t
-           WHERE t.team_api_id = m.home_team_api_id) AS home_team,
-         (SELECT min(t.team_long_name) FROM team t
-           WHERE t.team_api_id = m.away_team_api_id) AS away_team
-  FROM matches m
-  WHERE starts_with(m.season, '2015')
-), d AS (
-  SELECT *, make_date(CAST(split_part(split_part(trim(date), ' ', 1), '-', 1) AS INT),
-                      CAST(split_part(split_part(trim(date), ' ', 1), '-', 2) AS INT),
-                      CAST(split_part(split_part(trim(date), ' ', 1), '-', 3) AS INT)) AS day
-  FROM m
-), s AS (
-  SELECT id, league_id, league_name, season, stage, day, home_team, away_team, hg, ag,
-         0 AS side, home_team AS team FROM d
-  UNION ALL
-  SELECT id, league_id, league_name, season, stage, day, home_team, away_team, hg, ag,
-         1 AS side, away_team AS team FROM d
-), o AS (
-  SELECT *,
-    CASE WHEN hg = ag THEN 'D'
-         WHEN (hg > ag AND team = home_team) OR (hg < ag AND team = away_team) THEN 'W'
-         WHEN (hg > ag AND team = away_team) OR (hg < ag AND team = home_team) THEN 'L'
-    END AS outcome,
-    CASE WHEN team = home_team THEN hg ELSE ag END AS scored,
-    CASE WHEN team = home_team THEN ag ELSE hg END AS conceded
-  FROM s
-), r AS (
-  SELECT league_id, league_name, season, stage, team,
-    CAST(sum(CASE WHEN outcome = 'W' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS W,
-    CAST(sum(CASE WHEN outcome = 'D' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS D,
-    CAST(sum(CASE WHEN outcome = 'L' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS L,
-    CAST(sum(scored) OVER w AS BIGINT) AS GF,
-    CAST(sum(conceded) OVER w AS BIGINT) AS GA,
-    CAST(sum(CASE WHEN outcome = 'W' THEN 3 WHEN outcome = 'L' THEN 0 ELSE 1 END) OVER w
-         AS BIGINT) AS cum_points
-  FROM o
-  WINDOW w AS (PARTITION BY league_id, season, team ORDER BY day, home_team, side, id
-               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
-SELECT league_id, league_name, season, stage,
-  CAST(rank() OVER (PARTITION BY league_id, season, stage
-                    ORDER BY cum_points * 10000 + (GF - GA) * 50 + GF DESC) AS BIGINT)
-    AS table_position,
-  team AS team_name_stats, W, D, L, GF, GA, GF - GA AS GD, cum_points
-FROM r
-)
-SELECT league_id, season, stage, team_name_stats, table_position FROM pts
+SELECT league_id, season, stage, team_name_stats, table_position FROM {club_stages}

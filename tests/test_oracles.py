@@ -1,15 +1,13 @@
 """Every query with an independent DuckDB statement returns the same rows."""
 
-import os
-
 import pytest
 
 from paths import data_dir
 from oracle import assert_same
 from scoreline.plans import (clubs, incidents, listening, odds, players, plays, quality, scoring, songs,
                              standings, steps)
+from scoreline.plans.sql import NAMES, statement
 
-SQL_DIR = os.path.join(os.path.dirname(standings.__file__), "sql")
 MODULES = [clubs, incidents, listening, odds, players, plays, quality, scoring, songs, standings, steps]
 # Estimates are checked against their exact SQL with a tolerance elsewhere.
 APPROXIMATE = {"approx_distinct_players_per_league"}
@@ -23,13 +21,7 @@ def _runner(name):
     raise LookupError(name)
 
 
-NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql")
-               and f[:-4] not in APPROXIMATE)
-
-
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", sorted(set(NAMES) - APPROXIMATE))
 def test_query_matches_sql(spark, name):
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
-        sql = fh.read()
     folder = data_dir("sf0.01")
-    assert_same(_runner(name)(spark, folder), sql, folder)
+    assert_same(_runner(name)(spark, folder), statement(name), folder)
