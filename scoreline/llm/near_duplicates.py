@@ -12,9 +12,9 @@ Signatures are cut into bands; texts that share a band are compared. In every bu
 all texts are first compared with a few members, picked by a hash: with one, then with
 sixteen. That joins most groups and is all for buckets of up to sixteen texts. Larger ones
 that still hold different groups stem from passages that many texts share. Their texts are
-matched by what else they hold: two texts at the threshold share so many shingles that
-one of them is among the rarest few of both. So only texts that share a rare shingle are
-compared, and no similar pair of them is missed. Similarity is always computed from the
+matched by what else they hold: two texts at the threshold share so many shingles that,
+with the common ones put last, one is among the first fifth of both. So only texts that
+share such a shingle are compared, and no similar pair of them is missed. Similarity is always computed from the
 whole texts; groups are the connected components of the links.
 
 Defined results: words are compared in lower case without punctuation; equal texts
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.llm.components import components
@@ -39,6 +39,7 @@ from scoreline.llm.shingles import FACTOR, INVERSE, WordHasher, mix, raw_texts,
 BANDS, ROWS = 14, 3  # two texts at similarity 0.8 share a band in all but 4 of 100,000 cases
 PICKS = 16  # members of a bucket with which its texts are compared in a later round
 PART = 256  # texts of a bucket that are compared in one place
+COMMON = 2**20  # shingles that are told apart as common
 # Chances that a region of area 1 holds more than 0, 1, 2, ... darts, as bounds of a hash.
 MORE = [np.uint64((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2**64)
         for n in range(12)]
@@ -101,11 +102,35 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["node", "elements"])
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each element."""
     for batch in batches:
-        found = [np.frombuffer(raw, np.int32) for raw in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
-                                         names=["node", "elements"])
+        found = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32)
+        element, uses = np.unique(found, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(element.astype(np.int64)), pa.array(uses.astype(np.int64))],
+                                         names=["element", "uses"])
+
+
+def _first_elements(shared, threshold: float):
+    """The first elements of each text, in one order for all in which common ones come last."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, rank = shared.value
+        for batch in batches:
+            first, few = [], []
+            for raw in batch.column(1).to_pylist():
+                own = np.frombuffer(raw, np.uint32)
+                at = np.minimum(np.searchsorted(common, own), max(0, len(common) - 1))
+                usual = common[at] == own if len(common) else np.zeros(len(own), bool)
+                last = own[usual][np.argsort(rank[at[usual]])]
+                # So many elements can be missing from a text at the threshold, and one more
+                # is shared; from one that is at least as long, fewer can.
+                most, least = (len(own) - math.ceil(len(own) * share - 1e-9) + 1
+                               for share in (threshold, 2 * threshold / (1 + threshold)))
+                first.append(np.concatenate([own[~usual], last])[:most].astype(np.int64))
+                few.append(least)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(first, pa.list_(pa.int64())),
+                                              pa.array(few, pa.int32())], names=["node", "first", "few"])
+    return run
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -187,25 +212,27 @@ def _regroup(rows: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _rare_elements(elements: DataFrame, threshold: float) -> DataFrame:
-    """Rows (node, bucket, rarest) of each text's rarest elements: as many as are sure to hold
+    """Rows (node, bucket, rarest) of each text's first elements, as many as are sure to hold
     one that it shares with a text at the threshold. Of the longer text in such a pair that
-    takes more elements than of the shorter one, whose are marked ``rarest``. Elements of
-    a single text are counted, but not returned."""
-    size, c = F.size("elements"), F.col
-    each = elements.mapInArrow(_unpacked, "node binary, elements array<int>").select(
-        "node", size.alias("size"), F.explode("elements").alias("element"))
-    shared = each.groupBy(c("element").alias("e")).agg(F.count("*").alias("uses")).where("uses > 1")
-    rarest = each.join(shared, c("element") == c("e")).groupBy("node", "size").agg(
-        F.array_sort(F.collect_list(F.struct("uses", "element"))).alias("shared"))
-
-    def first(share: float) -> Column:
-        """How many of the shared elements are left if ``share`` of all must be common."""
-        return F.size("shared") - F.ceil(c("size") * share - 1e-9).cast("int") + 1
-
-    return (rarest.where(first(threshold) > 0)
-            .select("node", first(2 * threshold / (1 + threshold)).alias("few"),
-                    F.posexplode(F.slice("shared", 1, first(threshold))).alias("place", "rare"))
-            .select("node", c("rare.element").cast("long").alias("bucket"), (c("place") < c("few")).alias("rarest")))
+    takes more elements than of the shorter one, whose are marked ``rarest``.
+
+    Elements of several texts come last in the order, the most common at the very end, so
+    hardly any text needs those. At most ``COMMON`` are told apart, however many there are.
+    """
+    uses = stored(elements.select("elements").mapInArrow(_counted, "element bigint, uses bigint")
+                  .groupBy("element").agg(F.sum("uses").alias("uses")))
+    total = uses.agg(F.sum("uses")).first()[0] or 0
+    # No more than COMMON elements can have more than this share of all uses.
+    often = uses.where(F.col("uses") > max(1, total // COMMON)).toArrow()
+    element, count = (often[name].to_numpy() for name in ("element", "uses"))
+    order = np.argsort(element)
+    rank = np.empty(len(order), np.int64)
+    rank[np.lexsort((element, count))] = np.arange(len(order))
+    shared = elements.sparkSession.sparkContext.broadcast((element[order].astype(np.uint32), rank[order]))
+    return (elements.select("node", "elements")
+            .mapInArrow(_first_elements(shared, threshold), "node binary, first array<bigint>, few int")
+            .select("node", "few", F.posexplode("first").alias("place", "bucket"))
+            .select("node", "bucket", (F.col("place") < F.col("few")).alias("rarest")))
 
 
 def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
