@@ -114,7 +114,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _first_elements(shared, threshold: float):
     """The first elements of each text, in one order for all in which common ones come last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, rank = shared.value
+        common, rank, others = shared.value
         for batch in batches:
             first, few = [], []
             for raw in batch.column(1).to_pylist():
@@ -122,12 +122,13 @@ def _first_elements(shared, threshold: float):
                 at = np.minimum(np.searchsorted(common, own), max(0, len(common) - 1))
                 usual = common[at] == own if len(common) else np.zeros(len(own), bool)
                 last = own[usual][np.argsort(rank[at[usual]])]
+                alone = 0 if others else np.count_nonzero(~usual)
                 # So many elements can be missing from a text at the threshold, and one more
                 # is shared; from one that is at least as long, fewer can.
                 most, least = (len(own) - math.ceil(len(own) * share - 1e-9) + 1
                                for share in (threshold, 2 * threshold / (1 + threshold)))
-                first.append(np.concatenate([own[~usual], last])[:most].astype(np.int64))
-                few.append(least)
+                first.append(np.concatenate([own[~usual], last])[alone:max(alone, most)].astype(np.int64))
+                few.append(least - alone)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(first, pa.list_(pa.int64())),
                                               pa.array(few, pa.int32())], names=["node", "first", "few"])
     return run
@@ -217,18 +218,21 @@ def _rare_elements(elements: DataFrame, threshold: float) -> DataFrame:
     takes more elements than of the shorter one, whose are marked ``rarest``.
 
     Elements of several texts come last in the order, the most common at the very end, so
-    hardly any text needs those. At most ``COMMON`` are told apart, however many there are.
+    hardly any text needs those. At most ``COMMON`` are told apart, however many there are;
+    if these are all, the elements of a single text are left out, as none is shared.
     """
     uses = stored(elements.select("elements").mapInArrow(_counted, "element bigint, uses bigint")
                   .groupBy("element").agg(F.sum("uses").alias("uses")))
     total = uses.agg(F.sum("uses")).first()[0] or 0
     # No more than COMMON elements can have more than this share of all uses.
-    often = uses.where(F.col("uses") > max(1, total // COMMON)).toArrow()
+    least = max(1, total // COMMON)
+    often = uses.where(F.col("uses") > least).toArrow()
     element, count = (often[name].to_numpy() for name in ("element", "uses"))
     order = np.argsort(element)
     rank = np.empty(len(order), np.int64)
     rank[np.lexsort((element, count))] = np.arange(len(order))
-    shared = elements.sparkSession.sparkContext.broadcast((element[order].astype(np.uint32), rank[order]))
+    shared = elements.sparkSession.sparkContext.broadcast(
+        (element[order].astype(np.uint32), rank[order], least > 1))
     return (elements.select("node", "elements")
             .mapInArrow(_first_elements(shared, threshold), "node binary, first array<bigint>, few int")
             .select("node", "few", F.posexplode("first").alias("place", "bucket"))

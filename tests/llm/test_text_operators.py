@@ -36,7 +36,7 @@ def test_near_duplicates_share_a_group_and_one_document_stays(docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4, 6]
 
 
-def test_near_duplicates_in_a_family_of_texts_with_shared_boilerplate(spark):
+def test_near_duplicates_in_a_family_of_texts_with_shared_boilerplate(spark, monkeypatch):
     shared, texts = words("shared", 170), []
     for n in range(150):
         own = words(f"own {n}", 30)
@@ -47,12 +47,13 @@ def test_near_duplicates_in_a_family_of_texts_with_shared_boilerplate(spark):
     want, owner = {}, {}
     for i, text in enumerate(texts):  # own words start alike in near duplicates only
         want[i] = owner.setdefault(tuple(text.split()[170:180]), i)
-    groups = near_duplicates.text_groups(family)
     keys = {hashlib.md5(t.encode()).digest(): i for i, t in enumerate(texts)}
-    found = {}
-    for r in groups.collect():
-        found.setdefault(bytes(r.component), []).append(keys[bytes(r.node)])
-    assert {i: min(group) for group in found.values() for i in group} == want
+    for common in (near_duplicates.COMMON, 100):  # all shared shingles are told apart, or few
+        monkeypatch.setattr(near_duplicates, "COMMON", common)
+        found = {}
+        for r in near_duplicates.text_groups(family).collect():
+            found.setdefault(bytes(r.component), []).append(keys[bytes(r.node)])
+        assert {i: min(group) for group in found.values() for i in group} == want
 
 
 def test_mix_meets_targets_and_spares_no_budget(spark):
