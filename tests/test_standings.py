@@ -1,5 +1,3 @@
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,21 +5,14 @@ from paths import data_dir
 from explained import plan_text
 from oracle import assert_same
 from scoreline.plans import standings
+from scoreline.plans.sql import statement
 from scoreline.schemas import LEAGUE, MATCH, TEAM
 
-SQL_DIR = os.path.join(os.path.dirname(standings.__file__), "sql")
-
-
-def _sql(name):
-    with open(f"{SQL_DIR}/{name}.sql") as fh:
-        return fh.read()
-
-
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_points_table_matches_sql(spark, sf):
     df = standings.run_points_table(spark, data_dir(sf))
     assert df.columns == standings.POINTS_COLUMNS
-    assert_same(df, _sql("points_table"), data_dir(sf))
+    assert_same(df, statement("points_table"), data_dir(sf))
 
 
 def _matches(spark, rows):
