@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreline.session import ensure_checkpoint_dir
+
 
 def competition_rank(df: DataFrame, score: str, max_rank: int | None = None,
                      out: str = "rank") -> DataFrame:
@@ -29,3 +31,11 @@ def competition_rank(df: DataFrame, score: str, max_rank: int | None = None,
     if max_rank is not None:
         ranks = ranks.where(F.col(out) <= max_rank)
     return df.join(ranks, score, "inner")
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the position of each row in its order, from 0, as ``name``."""
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.rdd.zipWithIndex().map(lambda found: (*found[0], found[1]))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema]
+    return df.sparkSession.createDataFrame(rows, ", ".join([*fields, f"{name} int"])).checkpoint()
