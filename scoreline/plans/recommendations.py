@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreline.operators.best_matches import best_matches
 from scoreline.operators.ranking import numbered
 from scoreline.session import ensure_checkpoint_dir
 from scoreline.sources.tables import read_table
@@ -24,9 +25,7 @@ def song_recommendations(history: DataFrame, songs: DataFrame, count: int = 10)
     """For every user of ``history`` the ``count`` catalogue songs that suit them best among
     those they haven't played.
 
-    As many songs are scored best for a user as they have played, and ``count`` more, so
-    enough new ones are left; users are taken together by the size of their history. Where
-    the model knows too few songs for a user, the most popular of the others follow.
+    Where the model knows too few songs for a user, the most popular of the others follow.
     """
     c = F.col
     ensure_checkpoint_dir(history.sparkSession)
@@ -37,19 +36,14 @@ def song_recommendations(history: DataFrame, songs: DataFrame, count: int = 10)
                          .orderBy(F.desc_nulls_last("listeners"), "songid").select("songid"), "song")
     users = numbered(played.select("userid").distinct().orderBy("userid"), "user")
     heard = played.join(catalogue, "songid").join(users, "userid").select("user", "song").checkpoint()
-    # Users whose history is at most 16, 64, 256, ... songs long.
-    size = F.greatest(F.lit(2), F.ceil(F.log(4.0, F.count("song"))))
-    sizes = (users.join(heard, "user", "left").groupBy("user")
-             .agg(size.cast("int").alias("size"), F.count("song").alias("songs")).checkpoint())
+    sizes = users.join(heard, "user", "left").groupBy("user").agg(F.count("song").alias("songs")).checkpoint()
 
-    scored = heard.select("user", "song", F.lit(0.0).alias("score")).limit(0)
+    fresh = heard.select("user", "song", F.lit(0.0).alias("score")).limit(0)
     if not heard.isEmpty():
         model = fit_tastes(heard)
-        for (level,) in sizes.select("size").distinct().collect():
-            best = model.recommendForUserSubset(sizes.where(c("size") == level), count + 4 ** level)
-            scored = scored.unionAll(best.select("user", F.inline("recommendations"))
-                                     .select("user", "song", c("rating").cast("double")))
-    fresh = scored.join(heard, ["user", "song"], "left_anti").checkpoint()
+        fresh = best_matches(model.userFactors, model.itemFactors,
+                             heard.select(c("user").alias("row"), c("song").alias("partner")),
+                             count).toDF("user", "song", "score")
 
     found = fresh.groupBy("user").agg(F.count("*").alias("found"))
     short = sizes.join(found, "user", "left").where(F.coalesce("found", F.lit(0)) < count)
