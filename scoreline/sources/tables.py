@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoreline.functions.text import stage_strings
 from scoreline.schemas import ALL_SPECS
@@ -27,6 +28,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
+def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """A stream of the Parquet files that arrive in ``folder``. A micro-batch takes at most
+    ``files_per_batch`` of them; with None all that are there."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def read_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Staged song-play events. The page test runs on the stored text, so it reaches
     the Parquet scan; staging cannot change whether a page equals 'NextSong'

@@ -18,11 +18,11 @@ from scoreline.plans.loads import require_league
 from scoreline.plans.standings import points_table, season_filter
 from scoreline.schemas import MATCH, POINTS_BY_LEAGUE
 from scoreline.sources.store import TableStore, conform
+from scoreline.sources.tables import arriving_files
 
 
-def match_stream(spark: SparkSession, matches_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(MATCH.schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(matches_dir))
+def match_stream(spark: SparkSession, matches_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    return arriving_files(spark, matches_dir, MATCH.schema, files_per_batch)
 
 
 def start_standings_stream(store: TableStore, stream: DataFrame, league: DataFrame,
@@ -36,7 +36,8 @@ def start_standings_stream(store: TableStore, stream: DataFrame, league: DataFra
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = season_filter(batch, season_prefix)
         require_league(kept)
-        (kept.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        # Rows are brought together first, so a league-season gets one file, not one of every task.
+        (kept.hint("rebalance", "league_id", "season").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("league_id", "season", "batch_id").parquet(received_dir))
         touched = kept.select("league_id", "season").distinct()
