@@ -15,18 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreline.functions.text import stage_strings
 from scoreline.plans.plays import songplays_fact
 from scoreline.schemas import STAGING_EVENTS
+from scoreline.sources.tables import arriving_files
 
 
-def event_stream(spark: SparkSession, events_dir: str, files_per_batch: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, events_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Events arriving as Parquet files in ``events_dir``, with staging rules applied."""
-    raw = (spark.readStream.schema(STAGING_EVENTS.schema)
-           .option("maxFilesPerTrigger", files_per_batch).parquet(events_dir))
-    return stage_strings(raw, STAGING_EVENTS)
+    return stage_strings(arriving_files(spark, events_dir, STAGING_EVENTS.schema, files_per_batch), STAGING_EVENTS)
 
 
 def start_songplays_stream(spark: SparkSession, events_dir: str, songs: DataFrame,
                            output_dir: str, checkpoint_dir: str,
-                           files_per_batch: int = 1) -> StreamingQuery:
+                           files_per_batch: int | None = 1) -> StreamingQuery:
     """Start appending fact rows for every arriving event file to ``output_dir``."""
     fact = songplays_fact(event_stream(spark, events_dir, files_per_batch), songs)
     return (fact.writeStream.format("parquet").outputMode("append")
