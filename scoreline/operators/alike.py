@@ -2,9 +2,10 @@
 
 Two texts are alike if the characters to insert, delete or replace are at most a fifth of
 the longer one's length. One such edit changes at most two of a text's pairs of
-neighbouring characters. So, with all pairs in one order, two alike texts share one of
-the first ``2 * edits + 1`` pairs of each. Rare pairs come first in that order, which
-leaves few candidates; these are then compared exactly.
+neighbouring characters, and only one if it inserts a character. So, with all pairs in
+one order, two alike texts share one of the first pairs of each, one more than can have
+changed. Rare pairs come first in that order, which leaves few candidates; these are then
+compared exactly.
 """
 
 from __future__ import annotations
@@ -32,18 +33,24 @@ def _pairs(texts: DataFrame) -> DataFrame:
     return counted.select("text", "pair", F.explode(F.sequence(F.lit(1), "times")).alias("nth"))
 
 
-def alike_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def alike_pairs(left: DataFrame, right: DataFrame, *within: str) -> DataFrame:
     """Rows (a, b, distance) of all alike texts ``a`` of ``left`` and ``b`` of ``right``,
-    two tables of one column of different texts."""
+    two tables of different rows. Texts are in the first column; with ``within``, only texts
+    with equal values in these columns are compared, and the values are returned too."""
     c = F.col
-    both = [df.select(c(df.columns[0]).alias("text")).where("text IS NOT NULL") for df in (left, right)]
+    rows = [df.select(c(df.columns[0]).alias("text"), *within).where("text IS NOT NULL") for df in (left, right)]
+    both = [df.select("text").distinct() for df in rows] if within else rows
     usage = _pairs(both[1]).groupBy("pair", "nth").agg(F.count("*").alias("uses"))
-    # An alike text may be a quarter longer, and then allows for as many more edits.
-    needed = 2 * F.floor(F.length("text") / (SHARE - 1)) + 1
+    # A longer text may allow for one more edit, but some of its edits are insertions then.
+    length = F.length("text")
+    needed = 2 * F.floor(length / SHARE) + F.when(length % SHARE == SHARE - 1, 2).otherwise(1)
     rare = Window.partitionBy("text").orderBy(F.coalesce("uses", F.lit(0)), "pair", "nth")
     first = [_pairs(texts).join(usage, ["pair", "nth"], "left").withColumn("place", F.row_number().over(rare))
              .where(c("place") <= needed).select("pair", "nth", c("text").alias(name))
              for texts, name in zip(both, "ab")]
+    if within:
+        first = [pairs.join(df.withColumnRenamed("text", name), name) for pairs, df, name in zip(first, rows, "ab")]
     # Texts are compared before candidates are made distinct, as few pass.
-    return (first[0].join(first[1], ["pair", "nth"]).where(alike(c("a"), c("b"))).select("a", "b").distinct()
+    return (first[0].join(first[1], [*within, "pair", "nth"]).where(alike(c("a"), c("b")))
+            .select(*within, "a", "b").distinct()
             .withColumn("distance", F.levenshtein("a", "b")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreline.operators.alike import alike, alike_pairs
+from scoreline.operators.alike import alike_pairs
 from scoreline.plans.plays import catalogue_keys, plays, songplays_fact, whole_seconds
 from scoreline.sources.tables import read_plays, read_staged
 
@@ -51,8 +51,8 @@ def song_match_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
     """For every song and artist of plays without a catalogue song, the songs whose title
     and artist are both spelled alike, with the number of characters that differ.
 
-    Artists are far fewer than songs, so alike artists are found first; titles are then
-    compared only between songs of alike artists.
+    Artists are far fewer than songs, so alike artists are found first, then alike titles
+    among the songs of alike artists.
     """
     c = F.col
     missed = (plays(events).where(c("song").isNotNull() & c("artist").isNotNull())
@@ -63,11 +63,13 @@ def song_match_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
     known = (songs.where(c("title").isNotNull() & c("artist_name").isNotNull() & c("song_id").isNotNull())
              .select("song_id", plain(c("title")).alias("title"), plain(c("artist_name")).alias("name")).distinct())
     artists = alike_pairs(missed.select("wanted_artist").distinct(), known.select("name").distinct())
-    title_distance = F.levenshtein("wanted_title", "title")
-    return (missed.join(artists, c("wanted_artist") == c("a")).join(known, c("name") == c("b"))
-            .where(alike(c("wanted_title"), c("title")))
+    artists = artists.select(c("a").alias("wanted_artist"), c("b").alias("name"), c("distance").alias("artist_distance"))
+    wanted = missed.join(artists, "wanted_artist")
+    titles = alike_pairs(wanted.select("wanted_title", "name").distinct(), known.select("title", "name").distinct(), "name")
+    titles = titles.select("name", c("a").alias("wanted_title"), c("b").alias("title"), "distance")
+    return (wanted.join(titles, ["name", "wanted_title"]).join(known, ["name", "title"])
             .groupBy("song", "artist", c("song_id").alias("songid"), "plays")
-            .agg(F.min(title_distance + c("distance")).cast("int").alias("distance"))
+            .agg(F.min(c("distance") + c("artist_distance")).cast("int").alias("distance"))
             .select("song", "artist", "songid", "distance", "plays"))
 
 

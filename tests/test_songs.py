@@ -70,3 +70,12 @@ def test_songs_of_long_sessions_are_paired_in_parts(spark, monkeypatch):
     for part in (songs.PART, 7):
         monkeypatch.setattr(songs, "PART", part)
         assert sorted(map(tuple, songs.related_songs(fact).collect())) == sorted(want)
+
+
+def test_alike_texts_are_compared_within_a_group(spark):
+    # Made up: every title is spelled alike in both groups, but only one group's pairs count.
+    wanted = spark.createDataFrame([("Tal Belnor (Live)", "x"), ("Ker", "y"), (None, "x")], "text string, name string")
+    known = spark.createDataFrame([("Tal Bilnor (Live)", "x"), ("Tal Belnor (Live)", "y"), ("Ker", "x"), ("Ker", "y")],
+                                  "text string, name string")
+    got = {tuple(r) for r in alike_pairs(wanted, known, "name").collect()}
+    assert got == {("x", "Tal Belnor (Live)", "Tal Bilnor (Live)", 1), ("y", "Ker", "Ker", 0)}
