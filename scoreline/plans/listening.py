@@ -234,9 +234,18 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:
-    """Exact repeats in the log: total, distinct and repeated rows, and repeated plays."""
-    groups = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
-    is_play = F.col("page") == "NextSong"
+    """Exact repeats in the log: total, distinct and repeated rows, and repeated plays.
+
+    Rows are told apart by a digest of all columns, each with its length or marked as NULL,
+    so neither the tasks' memory nor the shuffle holds whole rows.
+    """
+    texts = [F.col(f"`{name}`") if kind != "double" else F.col(f"`{name}`") + F.lit(0.0)  # -0.0 equals 0.0
+             for name, kind in events.dtypes]
+    texts = [text.cast("string") for text in texts]
+    row = F.concat(*[F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts])
+    groups = (events.select(F.unhex(F.sha2(row, 256)).alias("digest"), (F.col("page") == "NextSong").alias("is_play"))
+              .groupBy("digest", "is_play").agg(F.count(F.lit(1)).alias("_n")))
+    is_play = F.col("is_play")
     return groups.agg(
         F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.when(is_play, F.col("_n"))).alias("_plays"),
