@@ -51,17 +51,26 @@ def has_blank_line(spark: SparkSession, path: str) -> bool:
     return not lines.withColumn("inside", inside).where("blank AND NOT inside").isEmpty()
 
 
+def may_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a field of a CSV may hold a line break: some line opens or closes a quote
+    without its counterpart, or holds a carriage return before its end."""
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"')))
+    lines = spark.read.text(path, lineSep="\n")
+    return not lines.where((quotes % 2 == 1) | value.rlike(r"(?s)\r.")).isEmpty()
+
+
 def stage_csv(spark: SparkSession, path: str, spec: TableSpec, header: bool = True,
               delimiter: str = ",", multiline: bool = True) -> DataFrame:
     """Typed, cleaned rows of a CSV file for the table ``spec``.
 
     Blank lines fail at once, as lines with too few fields; the other checks run when the
     result is computed (for example while it is written), so a failing file never
-    reaches the target table.
+    reaches the target table. A file is read in parts unless a field may hold a line break.
     """
     if has_blank_line(spark, path):
         raise ValueError(f"{spec.name}: a blank line in {path}")
-    raw = read_csv_strings(spark, path, spec.names, header, delimiter, multiline)
+    raw = read_csv_strings(spark, path, spec.names, header, delimiter, multiline and may_span_lines(spark, path))
     raw = fail_if(raw, F.col(CORRUPT).isNotNull(),
                   F.concat(F.lit(f"{spec.name}: malformed line: "),
                            F.substring(F.col(CORRUPT), 1, 200)))
@@ -95,8 +104,8 @@ def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) ->
     Integer columns are widened to bigint; empty fields are NULL and other text is
     kept as it is. Inference scans the file once more, so declare schemas in jobs.
     """
-    df = (spark.read.option("header", True).option("inferSchema", True)
-          .option("quote", '"').option("escape", '"').option("multiLine", multiline).csv(path))
+    df = (spark.read.option("header", True).option("inferSchema", True).option("quote", '"')
+          .option("escape", '"').option("multiLine", multiline and may_span_lines(spark, path)).csv(path))
     return df.select(*[F.col(f.name).cast("long").alias(f.name)
                        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
                        else F.col(f.name) for f in df.schema.fields])
