@@ -49,8 +49,8 @@ def load_csv(store: TableStore, path: str, spec: TableSpec, name: str | None = N
 
 
 def stage_all(store: TableStore, paths: dict[str, str], multiline: bool = True) -> DataFrame:
-    """Load each soccer CSV into its table independently, then report row counts. Without
-    line breaks inside fields, ``multiline=False`` lets large files be read in parts.
+    """Load each soccer CSV into its table independently, then report row counts. Where
+    no field holds a line break, ``multiline=False`` spares looking for them.
 
     A file that fails keeps its table's previous rows; the others still load, and
     the job raises afterwards naming every failed table.

@@ -25,6 +25,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "as_tuple"):  # Decimal
         return float(v)
     return v
