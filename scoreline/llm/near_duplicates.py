@@ -114,23 +114,23 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _first_elements(shared, threshold: float):
     """The first elements of each text, in one order for all in which common ones come last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, rank, others = shared.value
+        common, rank = shared.value
         for batch in batches:
-            first, few = [], []
-            for raw in batch.column(1).to_pylist():
+            rarest, others = [], []
+            for raw in batch.column(2).to_pylist():
                 own = np.frombuffer(raw, np.uint32)
                 at = np.minimum(np.searchsorted(common, own), max(0, len(common) - 1))
                 usual = common[at] == own if len(common) else np.zeros(len(own), bool)
-                last = own[usual][np.argsort(rank[at[usual]])]
-                alone = 0 if others else np.count_nonzero(~usual)
+                order = np.concatenate([own[~usual], own[usual][np.argsort(rank[at[usual]])]]).astype(np.int64)
                 # So many elements can be missing from a text at the threshold, and one more
                 # is shared; from one that is at least as long, fewer can.
                 most, least = (len(own) - math.ceil(len(own) * share - 1e-9) + 1
                                for share in (threshold, 2 * threshold / (1 + threshold)))
-                first.append(np.concatenate([own[~usual], last])[alone:max(alone, most)].astype(np.int64))
-                few.append(least - alone)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(first, pa.list_(pa.int64())),
-                                              pa.array(few, pa.int32())], names=["node", "first", "few"])
+                rarest.append(order[:least])
+                others.append(order[least:most])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *(pa.array(x, pa.list_(pa.int64())) for x in (rarest, others))],
+                names=["node", "component", "rarest", "others"])
     return run
 
 
@@ -212,31 +212,34 @@ def _regroup(rows: DataFrame, merged: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("now", "component")).drop("was", "now"))
 
 
-def _rare_elements(elements: DataFrame, threshold: float) -> DataFrame:
-    """Rows (node, bucket, rarest) of each text's first elements, as many as are sure to hold
-    one that it shares with a text at the threshold. Of the longer text in such a pair that
-    takes more elements than of the shorter one, whose are marked ``rarest``.
+def _rare_elements(texts: DataFrame, picked: DataFrame, threshold: float) -> DataFrame:
+    """Rows (node, component, bucket, rarest) of each text's first elements, as many as are sure
+    to hold one that it shares with a text at the threshold. Of the longer text in such a pair
+    that takes more elements than of the shorter one, whose are marked ``rarest``; so the others
+    are of use only where they are among the rarest of some text.
 
-    Elements of several texts come last in the order, the most common at the very end, so
-    hardly any text needs those. At most ``COMMON`` are told apart, however many there are;
-    if these are all, the elements of a single text are left out, as none is shared.
+    Any order of the elements finds all pairs; with common ones last, few texts meet in one.
+    What many texts share has put them into the same buckets, so it is found in the texts
+    ``picked`` from these, and no other text has to be counted. The elements of these come
+    last, the most common at the very end. At most ``COMMON`` are told apart.
     """
-    uses = stored(elements.select("elements").mapInArrow(_counted, "element bigint, uses bigint")
+    uses = stored(picked.select("elements").mapInArrow(_counted, "element bigint, uses bigint")
                   .groupBy("element").agg(F.sum("uses").alias("uses")))
     total = uses.agg(F.sum("uses")).first()[0] or 0
     # No more than COMMON elements can have more than this share of all uses.
-    least = max(1, total // COMMON)
-    often = uses.where(F.col("uses") > least).toArrow()
+    often = uses.where(F.col("uses") > total // COMMON).toArrow()
     element, count = (often[name].to_numpy() for name in ("element", "uses"))
     order = np.argsort(element)
     rank = np.empty(len(order), np.int64)
     rank[np.lexsort((element, count))] = np.arange(len(order))
-    shared = elements.sparkSession.sparkContext.broadcast(
-        (element[order].astype(np.uint32), rank[order], least > 1))
-    return (elements.select("node", "elements")
-            .mapInArrow(_first_elements(shared, threshold), "node binary, first array<bigint>, few int")
-            .select("node", "few", F.posexplode("first").alias("place", "bucket"))
-            .select("node", "bucket", (F.col("place") < F.col("few")).alias("rarest")))
+    shared = texts.sparkSession.sparkContext.broadcast((element[order].astype(np.uint32), rank[order]))
+    first = stored(texts.select("node", "component", "elements").mapInArrow(
+        _first_elements(shared, threshold),
+        "node binary, component binary, rarest array<bigint>, others array<bigint>"))
+    rarest, others = (first.select("node", "component", F.explode(name).alias("bucket"), F.lit(name == "rarest").alias("rarest"))
+                      for name in ("rarest", "others"))
+    rarest = stored(rarest)
+    return rarest.unionAll(others.join(rarest.select("bucket").distinct(), "bucket", "left_semi").select(*rarest.columns))
 
 
 def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -259,9 +262,10 @@ def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         buckets = _open(buckets, compared)
         if buckets.isEmpty():
             return groups
-    left = buckets.select("node", "component").distinct()
-    rare = _rare_elements(elements.join(left.select("node"), "node", "left_semi"), threshold)
-    found = stored(_rare_links(stored(rare.join(left, "node")), elements, threshold))
+    left = elements.join(buckets.select("node", "component").distinct(), "node")
+    picked = buckets.groupBy("bucket").agg(F.min("node").alias("node")).select("node").distinct()
+    rare = _rare_elements(left, elements.join(picked, "node", "left_semi"), threshold)
+    found = stored(_rare_links(stored(rare), elements, threshold))
     return groups if found.isEmpty() else _regroup(groups, components(found))
 
 

@@ -56,6 +56,24 @@ def test_near_duplicates_in_a_family_of_texts_with_shared_boilerplate(spark, mon
         assert {i: min(group) for group in found.values() for i in group} == want
 
 
+def test_common_shingles_are_counted_in_few_texts(spark, monkeypatch):
+    shared = words("shared", 170)
+    family = spark.createDataFrame([(n, " ".join(shared + words(f"own {n}", 40))) for n in range(300)],
+                                   "doc_id long, text string")
+    counted, stored = [], near_duplicates.stored
+
+    def noted(df):
+        result = stored(df)
+        if result.columns == ["element", "uses"]:
+            counted.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_duplicates, "stored", noted)
+    groups = near_duplicates.text_groups(family)
+    assert groups.select("component").distinct().count() == groups.count() > 250
+    assert 166 <= counted[0] < 3000  # all texts hold more than 12,000
+
+
 def test_mix_meets_targets_and_spares_no_budget(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 9 else None, "x") for i in range(3000)]
     plan = mixing.schedule(spark.createDataFrame(rows, DOCS)).toPandas()
