@@ -3,7 +3,7 @@
 import random
 
 from scoreline.plans.listening import user_sessions
-from scoreline.streaming.sessions import current_sessions, start_session_stream
+from scoreline.streaming.sessions import SLOTS, current_sessions, start_session_stream
 
 MINUTE = 60_000
 EVENTS = "userid bigint, ts bigint, page string, song string"
@@ -30,3 +30,16 @@ def test_late_and_repeated_events_revise_sessions_across_a_restart(spark, scratc
         query.stop()
         assert got == sorted(map(tuple, user_sessions(spark.createDataFrame(taken, EVENTS)).collect()))
     assert (4, 0, 60 * MINUTE, 3, 1) in got
+
+
+def test_many_users_share_few_groups_of_state(spark, scratch_dir):
+    folders = [f"{scratch_dir}/{name}" for name in ("many_events", "many_runs", "many_checkpoint")]
+    events = spark.range(2000).selectExpr("id % 1000 userid", "id * 1000 ts", "'Home' page", "'a' song")
+    events.union(events).write.parquet(folders[0])
+    query = start_session_stream(spark.readStream.schema(EVENTS).parquet(folders[0]), *folders[1:])
+    query.processAllAvailable()
+    state = query.lastProgress["stateOperators"]
+    query.stop()
+    assert 0 < sum(operator["numRowsTotal"] for operator in state) <= SLOTS
+    want = user_sessions(events)
+    assert sorted(map(tuple, current_sessions(spark, folders[1]).collect())) == sorted(map(tuple, want.collect()))
